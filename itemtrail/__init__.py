@@ -20,3 +20,20 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_task_code_by_value() -> None:
+    """Send this package's task-side functions to executors by value.
+
+    Arrow and pandas functions run in executor Python workers. Pickling them by
+    value lets a job run whether or not the package is installed on every
+    executor; installed or not, the same code runs.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_task_code_by_value()

@@ -27,7 +27,8 @@ from itemtrail.operators import neighbors as neighbor_ops
 from itemtrail.operators import recommend as recommend_ops
 from itemtrail.operators import vectors as vector_ops
 from itemtrail.operators import walks as walk_ops
-from itemtrail.plans import tables
+from itemtrail.plans import jobs, tables
+from itemtrail.plans.edge_table import EdgeTable
 from itemtrail.session import output_dir, read_table
 from itemtrail.sources import adjacency as adjacency_io
 from itemtrail.sources import neighbors as neighbors_io
@@ -450,3 +451,50 @@ def noise_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding.train_embeddings(tables.walks(spark, data_dir))
+
+
+# Multi-stage jobs --------------------------------------------------------------------
+
+
+def graph_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = read_table(spark, data_dir, "rating_lines")
+    return jobs.build_graph(spark, lines, output_dir(spark, "graph_build_job"))
+
+
+def walk_corpus_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = read_table(spark, data_dir, "adjacency_rows")
+    return jobs.build_walk_corpus(spark, rows, output_dir(spark, "walk_corpus_job"))
+
+
+def embedding_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    pairs, _ = tables.pairs(spark, data_dir)
+    return jobs.build_index(
+        spark, tables.walks(spark, data_dir), pairs, output_dir(spark, "embedding_index_job")
+    )
+
+
+def end_to_end_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.recommend_end_to_end(
+        spark, tables.ratings(spark, data_dir), output_dir(spark, "end_to_end_recommendations")
+    )
+
+
+def lookup_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = output_dir(spark, "lookup_batch_job")
+    requests, bad = tables.lookup_requests(spark, data_dir)
+    bad.write.parquet(os.path.join(out, "quarantine"))
+    lists, _ = tables.neighbor_lists(spark, data_dir)
+    return jobs.answer_lookups(spark, requests, lists, out)
+
+
+def edge_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store edge counts of the rows loaded before mid-2000, then merge the rest.
+
+    The merge is applied twice with the same batch id; the second is a no-op.
+    """
+    ratings = tables.ratings(spark, data_dir)
+    table = EdgeTable(spark, os.path.join(output_dir(spark, "edge_table_upsert"), "edges"))
+    table.merge(ratings.where(F.col("loaded_at") < F.expr("timestamp'2000-07-01 00:00:00 UTC'")), "base")
+    late = ratings.where(F.col("loaded_at") >= F.expr("timestamp'2000-07-01 00:00:00 UTC'"))
+    table.merge(late, "loaded-from-2000-07-01")
+    return table.merge(late, "loaded-from-2000-07-01")

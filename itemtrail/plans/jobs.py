@@ -186,7 +186,7 @@ def build_index(
     ).coalesce(1).write.text(os.path.join(out, "metrics"))
     centroids = _reread(
         spark,
-        neighbor_ops.ivf_centroids(vectors, index.nlist, index.seed),
+        neighbor_ops.ivf_centroids(vectors, index.nlist, index.seed, neighbor_ops.POINTS_PER_CELL),
         os.path.join(out, "centroids"),
     )
     found = neighbor_ops.ivf_search(vectors, centroids, index.topn, index.nprobe)

@@ -348,9 +348,11 @@ def neighbor_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbor_ops.neighbor_lists(exact, vector_ops.nonzero_vectors(vectors))
 
 
-def _written_centroids(spark: SparkSession, vectors: DataFrame, name: str) -> DataFrame:
+def _written_centroids(
+    spark: SparkSession, vectors: DataFrame, name: str, points_per_cell: int = 1
+) -> DataFrame:
     path = os.path.join(output_dir(spark, name), "centroids")
-    neighbor_ops.ivf_centroids(vectors, INDEX.nlist, INDEX.seed).write.parquet(path)
+    neighbor_ops.ivf_centroids(vectors, INDEX.nlist, INDEX.seed, points_per_cell).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -368,7 +370,7 @@ def ivf_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 def ivf_search(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors, _ = tables.item_vectors(spark, data_dir)
     vectors = vectors.cache()
-    centroids = _written_centroids(spark, vectors, "ivf_search")
+    centroids = _written_centroids(spark, vectors, "ivf_search", neighbor_ops.POINTS_PER_CELL)
     return neighbor_ops.ivf_search(vectors, centroids, INDEX.topn, INDEX.nprobe)
 
 
@@ -377,7 +379,7 @@ def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors, _ = tables.item_vectors(spark, data_dir)
     vectors = vectors.cache()
     out = output_dir(spark, "similar_items")
-    centroids = _written_centroids(spark, vectors, "similar_items")
+    centroids = _written_centroids(spark, vectors, "similar_items", neighbor_ops.POINTS_PER_CELL)
     found = neighbor_ops.ivf_search(vectors, centroids, INDEX.topn, INDEX.nprobe)
     lists = neighbor_ops.neighbor_lists(found, vector_ops.nonzero_vectors(vectors))
     neighbors_io.write_neighbors(lists, os.path.join(out, "lists"))
@@ -388,7 +390,7 @@ def ivf_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean recall of the default IVF search against exact search."""
     vectors, _ = tables.item_vectors(spark, data_dir)
     vectors = vectors.cache()
-    centroids = _written_centroids(spark, vectors, "ivf_recall")
+    centroids = _written_centroids(spark, vectors, "ivf_recall", neighbor_ops.POINTS_PER_CELL)
     found = neighbor_ops.ivf_search(vectors, centroids, INDEX.topn, INDEX.nprobe)
     exact = neighbor_ops.exact_neighbors(vectors, INDEX.topn - 1)
     return neighbor_ops.recall(found, exact)

@@ -15,12 +15,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# One ``'key': count`` entry, with either quote style.
-_ENTRY = r"""\s*(?:'[^']*'|"[^"]*")\s*:\s*[0-9]+\s*"""
-# A whole literal: braces around entries separated by commas, trailing comma allowed.
-_MAP_LITERAL = r"^\s*\{(?:" + _ENTRY + r"(?:," + _ENTRY + r")*,?)?\s*\}\s*$"
 # Captures the quoted key (group 1) and the count (group 2) of each entry.
 _ENTRY_CAPTURE = r"""('[^']*'|"[^"]*")\s*:\s*([0-9]+)"""
+# Stands in for one entry while the skeleton of a literal is checked.
+_MARK = "\u0001"
+
+
+def _well_formed(counter, n_entries):
+    """Whether a literal is braces around comma-separated entries (trailing comma allowed).
+
+    Every entry is replaced by a marker and white space removed; what is left
+    must be ``{}`` or ``{m,m,...,m}``. This avoids one regular expression
+    over the whole literal, whose repetition would recurse once per entry.
+    """
+    skeleton = F.regexp_replace(F.regexp_replace(counter, _ENTRY_CAPTURE, _MARK), r"\s+", "")
+    inner = F.regexp_replace(F.regexp_replace(skeleton, r"^\{|\}$", ""), ",$", "")
+    parts = F.split(inner, ",", -1)
+    shaped = skeleton.startswith("{") & skeleton.endswith("}") & (F.length(skeleton) >= 2)
+    empty = (inner == "") & (n_entries == 0) & ~skeleton.endswith(",}")
+    listed = (
+        (F.size(parts) == n_entries)
+        & F.forall(parts, lambda x: x == F.lit(_MARK))
+        & (n_entries > 0)
+    )
+    return F.coalesce(shaped & (empty | listed), F.lit(False))
 
 
 def parse_adjacency(rows: DataFrame, iid_col: str = "iid", counter_col: str = "counter"):
@@ -35,10 +53,10 @@ def parse_adjacency(rows: DataFrame, iid_col: str = "iid", counter_col: str = "c
     staged = rows.select(
         F.col(iid_col).alias("iid"),
         counter.alias("counter"),
-        F.coalesce(counter.rlike(_MAP_LITERAL), F.lit(False)).alias("well_formed"),
         F.regexp_extract_all(counter, F.lit(_ENTRY_CAPTURE), 1).alias("_keys"),
         F.regexp_extract_all(counter, F.lit(_ENTRY_CAPTURE), 2).alias("_counts"),
     )
+    staged = staged.withColumn("well_formed", _well_formed(F.col("counter"), F.size("_keys")))
     # Lambdas below touch only their own variables: an outer column used inside
     # a lambda could be inlined by the optimizer and recomputed per element.
     entries = F.transform(

@@ -22,7 +22,7 @@ from itemtrail.config import (
     IngestConfig,
     WalkConfig,
 )
-from itemtrail.operators import embedding, evaluation, graph, holdout, interactions, sampling
+from itemtrail.operators import embedding, evaluation, graph, holdout, interactions, sampling, skipgram
 from itemtrail.operators import neighbors as neighbor_ops
 from itemtrail.operators import recommend as recommend_ops
 from itemtrail.operators import vectors as vector_ops
@@ -500,3 +500,17 @@ def edge_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     late = ratings.where(F.col("loaded_at") >= F.expr("timestamp'2000-07-01 00:00:00 UTC'"))
     table.merge(late, "loaded-from-2000-07-01")
     return table.merge(late, "loaded-from-2000-07-01")
+
+
+def negative_sampling_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skip-gram vectors with 5 negatives per pair, window 7, 5 epochs."""
+    return skipgram.train_negative_sampling(
+        tables.walks(spark, data_dir),
+        EMBEDDING.vector_size,
+        EMBEDDING.window,
+        EMBEDDING.negative,
+        EMBEDDING.ns_exponent,
+        EMBEDDING.epochs,
+        EMBEDDING.min_count,
+        EMBEDDING.seed,
+    )

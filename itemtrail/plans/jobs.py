@@ -207,11 +207,15 @@ def recommend_end_to_end(
     index: IndexConfig = IndexConfig(),
     evaluate: bool = True,
     hold_out: bool = True,
+    walks_per_item: int | None = 80,
 ) -> DataFrame:
     """Typed ratings through every stage to neighbour lists ``(iid, items)``.
 
     With ``hold_out`` a fifth of the edges is kept out of training and scored
-    by link prediction at the end (``metrics`` in ``out``).
+    by link prediction at the end (``metrics`` in ``out``). With
+    ``walks_per_item`` the corpus holds that many walks per item surviving
+    pruning (DeepWalk's walks per vertex), so it grows with the graph;
+    ``None`` uses ``walk_cfg.n_walk``.
     """
     train = interactions.train_interactions(ratings, ingest.min_rate, ingest.train_year)
     edges = _reread(spark, graph.edge_counts(train, graph_cfg.max_gap), os.path.join(out, "edges"))
@@ -224,11 +228,14 @@ def recommend_end_to_end(
     else:
         training, validation = edges, None
     sources = training.select(F.col("src").alias("iid")).distinct()
-    popularity = graph.item_popularity(training, graph_cfg.min_in_weight)
+    popularity = _reread(
+        spark, graph.item_popularity(training, graph_cfg.min_in_weight), os.path.join(out, "popularity")
+    )
     walkable = graph.walkable_items(sources, training, graph_cfg.min_in_weight)
+    n_walk = walk_cfg.n_walk if walks_per_item is None else max(1, walks_per_item * popularity.count())
     starts = _reread(
         spark,
-        sampling.walk_starts(popularity, walkable, walk_cfg.n_walk, walk_cfg.uniform_ratio, walk_cfg.seed),
+        sampling.walk_starts(popularity, walkable, n_walk, walk_cfg.uniform_ratio, walk_cfg.seed),
         os.path.join(out, "starts"),
     )
     transitions = _reread(

@@ -165,6 +165,72 @@ vocab AS (SELECT DISTINCT unnest(items) AS iid FROM walks)
 SELECT iid, 1.0 / count(*) OVER () AS prob FROM vocab
 """
 
+# Stored vectors: usable rows (128 finite numbers), one per item, ambiguous items left out.
+_VECTORS = """
+valid AS (SELECT iid, vector FROM item_vectors
+          WHERE vector IS NOT NULL AND len(vector) = 128
+            AND list_bool_and(list_transform(vector, lambda x: x IS NOT NULL AND NOT isnan(x) AND NOT isinf(x)))),
+per_item AS (SELECT iid, min(vector) AS lo, max(vector) AS hi FROM valid GROUP BY iid),
+vectors AS (SELECT iid, lo AS vector FROM per_item WHERE lo = hi),
+nz AS (SELECT iid, CAST(vector AS DOUBLE[]) AS v FROM vectors
+       WHERE NOT list_bool_and(list_transform(vector, lambda x: x = 0)))"""
+
+LOAD_ITEM_VECTORS_SQL = f"WITH {_VECTORS}\nSELECT iid, vector FROM vectors"
+
+NORMALIZE_VECTORS_SQL = f"""WITH {_VECTORS},
+normed AS (SELECT iid, vector, sqrt(list_dot_product(CAST(vector AS DOUBLE[]), CAST(vector AS DOUBLE[]))) AS norm
+           FROM vectors)
+SELECT iid, norm,
+       CASE WHEN norm > 0 THEN list_transform(vector, lambda x: CAST(CAST(x AS DOUBLE) / norm AS FLOAT)) END AS unit
+FROM normed
+"""
+
+_SCORED = f"""{_PAIRS}, {_VECTORS},
+scored AS (SELECT p.src, p.dst, p.label,
+                  list_dot_product(a.v, b.v) / (sqrt(list_dot_product(a.v, a.v)) * sqrt(list_dot_product(b.v, b.v))) AS cosine,
+                  a.v IS NOT NULL AND b.v IS NOT NULL AS scorable
+           FROM pairs p LEFT JOIN nz a ON a.iid = p.src LEFT JOIN nz b ON b.iid = p.dst)"""
+
+PAIR_COSINE_SQL = f"WITH {_SCORED}\nSELECT src, dst, label, cosine FROM scored"
+
+NULL_RATE_SQL = f"""WITH {_SCORED}
+SELECT avg(CASE WHEN scorable THEN 0.0 ELSE 1.0 END) AS null_rate FROM scored
+"""
+
+_AUC = """
+g AS (SELECT cosine, sum(label) AS pos, sum(1 - label) AS neg FROM scored
+      WHERE cosine IS NOT NULL GROUP BY cosine),
+r AS (SELECT pos, neg, coalesce(sum(neg) OVER (ORDER BY cosine ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+      FROM g),
+auc AS (SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+                    THEN sum(pos * (below + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS auc FROM r)"""
+
+ROC_AUC_SQL = f"WITH {_SCORED}, {_AUC}\nSELECT auc FROM auc"
+
+EVALUATE_LINKS_SQL = f"""WITH {_SCORED}, {_AUC}
+SELECT auc, (SELECT avg(CASE WHEN scorable THEN 0.0 ELSE 1.0 END) FROM scored) AS null_rate FROM auc
+"""
+
+_EXACT = f"""{_VECTORS},
+scores AS (SELECT a.iid, b.iid AS neighbor,
+                  round(list_dot_product(a.v, b.v) / (sqrt(list_dot_product(a.v, a.v)) * sqrt(list_dot_product(b.v, b.v))), 9) AS score
+           FROM nz a JOIN nz b ON a.iid <> b.iid),
+ranked AS (SELECT iid, neighbor, score,
+                  row_number() OVER (PARTITION BY iid ORDER BY score DESC, neighbor) AS rank
+           FROM scores)"""
+
+EXACT_NEIGHBORS_SQL = f"""WITH {_EXACT}
+SELECT iid, CAST(rank AS INTEGER) AS rank, neighbor, score FROM ranked WHERE rank <= 99
+"""
+
+NEIGHBOR_LISTS_SQL = f"""WITH {_EXACT}
+SELECT nz.iid, coalesce(list(neighbor ORDER BY rank) FILTER (WHERE neighbor IS NOT NULL), []) AS items
+FROM nz LEFT JOIN (SELECT * FROM ranked WHERE rank <= 99) t ON t.iid = nz.iid
+GROUP BY nz.iid
+"""
+
+WRITE_PAIRS_SQL = READ_PAIRS_SQL
+
 REFERENCE_SQL = {
     "edge_counts": EDGE_COUNTS_SQL,
     "previous_interaction": PREVIOUS_INTERACTION_SQL,
@@ -185,4 +251,13 @@ REFERENCE_SQL = {
     "walk_vocabulary": WALK_VOCABULARY_SQL,
     "skipgram_pairs": SKIPGRAM_PAIRS_SQL,
     "noise_distribution": NOISE_DISTRIBUTION_SQL,
+    "load_item_vectors": LOAD_ITEM_VECTORS_SQL,
+    "normalize_vectors": NORMALIZE_VECTORS_SQL,
+    "pair_cosine": PAIR_COSINE_SQL,
+    "null_rate": NULL_RATE_SQL,
+    "roc_auc": ROC_AUC_SQL,
+    "evaluate_links": EVALUATE_LINKS_SQL,
+    "exact_neighbors": EXACT_NEIGHBORS_SQL,
+    "neighbor_lists": NEIGHBOR_LISTS_SQL,
+    "write_pairs": WRITE_PAIRS_SQL,
 }

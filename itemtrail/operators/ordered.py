@@ -8,14 +8,19 @@ each partition in order with Arrow batches. What a partition's first row needs
 from earlier partitions comes from a table with one row per partition, which is
 bounded by the partition count and therefore safe to broadcast.
 
-The range exchange is referenced twice in one plan (for the scan and for the
-per-partition boundary rows); Spark reuses its output instead of shuffling twice.
+The range-partitioned rows are read twice (by the scan and by the per-partition
+boundary table) and both reads must see the same partitions. Range boundaries
+come from sampling, so two separately planned exchanges could split the rows
+differently; the partitioned, sorted rows are therefore persisted once and both
+reads use that copy. A lost block is recomputed through the same shuffle
+dependency, with the same boundaries.
 """
 
 from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +41,7 @@ def _ranged(df: DataFrame, sort_cols: list[str], num_partitions: int | None) ->
         df.repartitionByRange(n, *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn(PID, F.spark_partition_id())
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
 
 

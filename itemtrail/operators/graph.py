@@ -128,7 +128,7 @@ def transition_probabilities(kept: DataFrame) -> DataFrame:
         "src",
         "dst",
         "weight",
-        (F.col("weight") / F.col("total")).alias("prob"),
+        F.try_divide(F.col("weight"), F.col("total")).alias("prob"),
         cum_lo.alias("cum_lo"),
         (cum_lo + F.col("weight")).cast("bigint").alias("cum_hi"),
         "total",

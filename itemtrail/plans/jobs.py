@@ -139,6 +139,7 @@ def build_walk_corpus(
     transitions = spark.read.parquet(transitions_path)
 
     n_chunks = max(1, -(-walk_cfg.n_walk // chunk_walks))
+    walker = None
     for k in range(n_chunks):
         table = os.path.join(out, "walks", f"chunk={k}")
         corpus = os.path.join(out, "corpus", f"chunk={k}")
@@ -148,13 +149,9 @@ def build_walk_corpus(
             continue
         lo, hi = k * chunk_walks, (k + 1) * chunk_walks
         chunk_starts = starts.where((F.col("walk_id") >= lo) & (F.col("walk_id") < hi))
-        walks = walk_ops.random_walks(
-            chunk_starts.select("walk_id", "iid"),
-            transitions,
-            walk_cfg.stop_prob,
-            walk_cfg.max_length,
-            walk_cfg.seed,
-        )
+        if walker is None:
+            walker = walk_ops.Walker(transitions, walk_cfg.stop_prob, walk_cfg.max_length, walk_cfg.seed)
+        walks = walker.walk(chunk_starts.select("walk_id", "iid"))
         walks.write.mode("overwrite").parquet(table)
         walks_io.walk_lines(spark.read.parquet(table)).write.mode("overwrite").text(corpus)
     return spark.read.parquet(os.path.join(out, "walks")).select("walk_id", "items")

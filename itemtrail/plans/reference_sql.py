@@ -231,6 +231,17 @@ GROUP BY nz.iid
 
 WRITE_PAIRS_SQL = READ_PAIRS_SQL
 
+PARSE_RATING_LINES_SQL = r"""
+WITH t AS (SELECT string_split(regexp_replace(line, '^[ \t\r]+|[ \t\r]+$', '', 'g'), '::') AS f FROM rating_lines)
+SELECT f[1] AS uid, f[2] AS iid, CAST(trim(f[3]) AS INTEGER) AS rating, CAST(trim(f[4]) AS BIGINT) AS ts
+FROM t
+WHERE len(f) = 4
+  AND regexp_full_match(f[3], '\s*[+-]?[0-9]+\s*') AND regexp_full_match(f[4], '\s*[+-]?[0-9]+\s*')
+  AND TRY_CAST(trim(f[3]) AS INTEGER) IS NOT NULL AND TRY_CAST(trim(f[4]) AS BIGINT) IS NOT NULL
+"""
+
+WRITE_WALKS_SQL = f"WITH {_WALKS}\nSELECT array_to_string(items, ' ') AS line FROM walks"
+
 REFERENCE_SQL = {
     "edge_counts": EDGE_COUNTS_SQL,
     "previous_interaction": PREVIOUS_INTERACTION_SQL,
@@ -260,4 +271,6 @@ REFERENCE_SQL = {
     "exact_neighbors": EXACT_NEIGHBORS_SQL,
     "neighbor_lists": NEIGHBOR_LISTS_SQL,
     "write_pairs": WRITE_PAIRS_SQL,
+    "parse_rating_lines": PARSE_RATING_LINES_SQL,
+    "write_walks": WRITE_WALKS_SQL,
 }

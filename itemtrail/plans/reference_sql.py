@@ -242,6 +242,22 @@ WHERE len(f) = 4
 
 WRITE_WALKS_SQL = f"WITH {_WALKS}\nSELECT array_to_string(items, ' ') AS line FROM walks"
 
+PARSE_LOOKUP_REQUESTS_SQL = """
+WITH b AS (SELECT request_id, CASE WHEN json_valid(body) THEN body END AS j0 FROM lookup_requests),
+c AS (SELECT request_id,
+             CASE WHEN json_type(j0) = 'VARCHAR'
+                  THEN CASE WHEN json_valid(j0 ->> '$') THEN j0 ->> '$' END
+                  ELSE j0 END AS j
+      FROM b),
+t AS (SELECT request_id, j, json_type(j) AS jt, json_type(j, '$.item') AS it, json_type(j, '$.k') AS kt FROM c)
+SELECT DISTINCT request_id,
+       CASE WHEN it = 'VARCHAR' THEN j ->> '$.item' ELSE CAST(j -> '$.item' AS VARCHAR) END AS item,
+       CASE WHEN kt IN ('BIGINT', 'UBIGINT') THEN CAST(j ->> '$.k' AS INTEGER) END AS k
+FROM t
+WHERE jt = 'OBJECT' AND it IN ('VARCHAR', 'BIGINT', 'UBIGINT')
+  AND (kt IS NULL OR kt = 'NULL' OR (kt IN ('BIGINT', 'UBIGINT') AND TRY_CAST(j ->> '$.k' AS INTEGER) IS NOT NULL))
+"""
+
 REFERENCE_SQL = {
     "edge_counts": EDGE_COUNTS_SQL,
     "previous_interaction": PREVIOUS_INTERACTION_SQL,
@@ -273,4 +289,5 @@ REFERENCE_SQL = {
     "write_pairs": WRITE_PAIRS_SQL,
     "parse_rating_lines": PARSE_RATING_LINES_SQL,
     "write_walks": WRITE_WALKS_SQL,
+    "parse_lookup_requests": PARSE_LOOKUP_REQUESTS_SQL,
 }

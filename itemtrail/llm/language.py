@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from itemtrail.llm.storage import with_columns
+from itemtrail.llm.storage import text_slices, with_columns
 
 #: Characters of sample text per language, from this many documents. They bound the automata's size.
 SAMPLE_CHARS = 24_000
@@ -173,9 +173,7 @@ def identify_language(
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = 0
-            while at < batch.num_rows:
-                some = batch.slice(at, 1 + _rows_within(batch.column(column).slice(at), _TOGETHER))
+            for some in text_slices(batch, column, _TOGETHER):
                 texts = some.column(column)
                 if parser:
                     names, sure = parser.predict(texts)
@@ -185,12 +183,5 @@ def identify_language(
                     [*some.columns, pa.array(names, pa.string()), pa.array(sure, pa.float64())],
                     [*batch.schema.names, "lang_pred", "lang_score"],
                 )
-                at += some.num_rows
 
     return docs.mapInArrow(scan, schema)
-
-
-def _rows_within(texts: pa.Array, size: int) -> int:
-    """How many leading texts hold at most ``size`` bytes together."""
-    total = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
-    return int(np.searchsorted(total, size, "right")) - (total[-1] <= size)

@@ -18,40 +18,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from itemtrail.llm.storage import stored
+from itemtrail.llm.storage import stored, text_slices
+from itemtrail.llm.word_ids import WordIds
 
-#: Distinct words whose ids a task remembers before it starts anew.
-MEMORY_WORDS = 1_000_000
-#: Documents that are looked up together.
+#: Bytes of text that are encoded together, and documents that are cut together.
+_TEXT_BYTES = 12 << 20
 _TOGETHER = 256
 
 
-class WordIds:
-    """Token ids of texts, worked out once per distinct word.
-
-    For tokenizers that drop white space and never join characters across it,
-    like the lower-casing word BPE this is made for.
-    """
-
-    def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes], end: int) -> list[bytes]:
-        """The ids of each text and ``end``, as little-endian integers of the class's ``kind``."""
-        split = [t.split() for t in texts]
-        if len(self.known) > MEMORY_WORDS:
-            self.known.clear()
-        new = list(set().union(*split) - self.known.keys())
-        coded = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(c.ids, self.kind).tobytes()) for w, c in zip(new, coded))
-        last = np.array([end], self.kind).tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) + last for words in split]
-
-
 def tokenized(docs: DataFrame, key: str, text: str, tokenizer_path: str, end: int) -> DataFrame:
     """Per document: ``key``, partition ``part``, tokens ``before`` it there, and its ``ids``."""
     with open(tokenizer_path, encoding="utf-8") as f:
@@ -60,22 +34,22 @@ def tokenized(docs: DataFrame, key: str, text: str, tokenizer_path: str, end: in
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         words, part, before = WordIds(vocabulary.value), TaskContext.get().partitionId(), 0
-        width = np.dtype(words.kind).itemsize
         for batch in batches:
-            for at in range(0, batch.num_rows, _TOGETHER):
-                some = batch.slice(at, _TOGETHER)
-                ids = words.encode([t or b"" for t in some.column(1).to_pylist()], end)
-                sizes = np.array([len(x) // width for x in ids], np.int64)
-                place = before + np.cumsum(sizes) - sizes
-                before += int(sizes.sum())
+            for some in text_slices(batch, 1, _TEXT_BYTES):
+                ids, bounds = words.encode(some.column(1), end)
+                width = ids.itemsize
+                held = pa.BinaryArray.from_buffers(
+                    pa.large_binary(), len(some), [None, pa.py_buffer(bounds * width), pa.py_buffer(ids)]
+                ).cast(pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [some.column(0), pa.array([part] * len(ids), pa.int32()), pa.array(place), pa.array(sizes),
-                     pa.array([width] * len(ids), pa.int32()), pa.array(ids, pa.binary())],
+                    [some.column(0), pa.array(np.full(len(some), part, np.int32)), pa.array(before + bounds[:-1]),
+                     pa.array(np.diff(bounds)), pa.array(np.full(len(some), width, np.int32)), held],
                     ["key", "part", "before", "tokens", "width", "ids"],
                 )
+                before += len(ids)
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text")).mapInArrow(
+    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
         scan, f"key {kind}, part int, before long, tokens long, width int, ids binary"
     )
 

@@ -20,17 +20,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemtrail.llm.storage import with_columns
+from itemtrail.llm.storage import text_slices, with_columns
 
 #: Labelled documents that the model is fitted on at most, and characters used of each.
-FIT_DOCS = 5000
-FIT_CHARS = 6000
+FIT_DOCS = 3000
+FIT_CHARS = 4000
 #: A word's spelling and its beginnings of these lengths are its features.
 PREFIXES = (3, 4, 5, 6, 7)
 #: Share of toxic documents among those that hold a feature, before it can mark words as toxic.
 LEAST_SHARE = 0.9
 _WORD = re.compile(r"[^ \t-\r]+")
 _BOUND = 30.0
+_TOGETHER = 8 << 20
 
 
 def words_of(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
@@ -132,9 +133,11 @@ def fit_tagger(texts: list[str], toxic: list[int], rounds: int = 40) -> ToxicTag
     )
     # Documents of each class that hold a feature.
     pairs = np.unique(doc * len(words) + code)
-    held = np.unique(((pairs // len(words))[:, None] * (len(names) + 1) + of_word[pairs % len(words)]).ravel())
-    in_toxic = np.bincount(held % (len(names) + 1), label[held // (len(names) + 1)], len(names) + 1)
-    in_all = np.bincount(held % (len(names) + 1), minlength=len(names) + 1)
+    in_toxic, in_all = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
+    for kind in of_word.T:
+        held = np.unique(pairs // len(words) * (len(names) + 1) + kind[pairs % len(words)])
+        in_toxic += np.bincount(held % (len(names) + 1), label[held // (len(names) + 1)], len(names) + 1)
+        in_all += np.bincount(held % (len(names) + 1), minlength=len(names) + 1)
     share = np.clip(in_toxic / np.maximum(in_all, 1), 1e-9, 1 - 1e-9)
     # How surprising that share would be by chance, against the number of features that could show it.
     surprise = in_all * (share * np.log(share / label.mean()) + (1 - share) * np.log((1 - share) / (1 - label.mean())))
@@ -225,8 +228,7 @@ def score_toxicity(docs: DataFrame, model: ToxicTagger, text: str = "text") -> D
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 2000):
-                batch = whole.slice(at, 2000)
+            for batch in text_slices(whole, column, _TOGETHER):
                 texts = batch.column(column)
                 logit, bounds = model.marginals(texts)
                 top = model.strongest(logit, bounds)

@@ -68,9 +68,10 @@ class CrossParser:
         coded = [_letters(pa.array([samples[name].lower()]))[0] for name in self.languages]
         seen = np.unique(np.concatenate([np.zeros(1, np.uint8), *coded]))
         # Byte to column; bytes outside all samples share the last one.
+        self.width = len(seen) + 1
         self.column = np.full(256, len(seen), np.uint8)
         self.column[seen] = np.arange(len(seen))
-        self.tables = [self._table(self.column[c].tolist(), len(seen) + 1) for c in coded]
+        self.tables = [self._table(self.column[c].tolist(), self.width) for c in coded]
         self.bits = np.array([math.log2(max(len(c), 2)) for c in coded])
 
     @staticmethod
@@ -97,8 +98,9 @@ class CrossParser:
         order = np.argsort(-length, kind="stable")
         begin, doc, length = begin[order], doc[order], length[order]
         active = np.searchsorted(-length, -np.arange(length[0] if len(length) else 0), "left")
-        place = [np.zeros(len(begin), np.int32) for _ in self.tables]
-        found = [np.ones(len(begin), np.int32) for _ in self.tables]
+        # In a table's last state every byte starts a phrase.
+        place = [np.full(len(begin), (len(table) - self.width) * 2, np.int32) for table in self.tables]
+        found = [np.zeros(len(begin), np.int32) for _ in self.tables]
         for step, k in enumerate(active):
             at = data[begin[:k] + step]
             for table, now, count in zip(self.tables, place, found):

@@ -29,6 +29,8 @@ FIT_CHARS = 4000
 PREFIXES = (3, 4, 5, 6, 7)
 #: Share of toxic documents among those that hold a feature, before it can mark words as toxic.
 LEAST_SHARE = 0.9
+#: Further evidence asked of such a feature, in natural logarithms.
+CAUTION = 1.0
 _WORD = re.compile(r"[^ \t-\r]+")
 _BOUND = 30.0
 _TOGETHER = 8 << 20
@@ -131,18 +133,30 @@ def fit_tagger(texts: list[str], toxic: list[int], rounds: int = 40) -> ToxicTag
         [pc.fill_null(pc.add(k.indices.cast(pa.int64()), int(s)), len(names)).to_numpy(zero_copy_only=False)
          for k, s in zip(kinds, shift)], axis=1,
     )
-    # Documents of each class that hold a feature.
-    pairs = np.unique(doc * len(words) + code)
-    in_toxic, in_all = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
-    for kind in of_word.T:
-        held = np.unique(pairs // len(words) * (len(names) + 1) + kind[pairs % len(words)])
-        in_toxic += np.bincount(held % (len(names) + 1), label[held // (len(names) + 1)], len(names) + 1)
-        in_all += np.bincount(held % (len(names) + 1), minlength=len(names) + 1)
-    share = np.clip(in_toxic / np.maximum(in_all, 1), 1e-9, 1 - 1e-9)
-    # How surprising that share would be by chance, against the number of features that could show it.
-    surprise = in_all * (share * np.log(share / label.mean()) + (1 - share) * np.log((1 - share) / (1 - label.mean())))
-    marks = (share >= LEAST_SHARE) & (surprise >= np.log(len(names)))
-    marks[-1] = False
+    # Words that always follow the same word come from copied passages, which count once for each class.
+    before = np.append(-1, code[:-1]).astype(np.int64) + 1
+    fresh = np.unique((before * len(words) + code) * 2 + label[doc], return_index=True)[1]
+    # Which document holds which feature, each pair once.
+    pairs = np.unique(doc[fresh] * len(words) + code[fresh])
+    width = len(names) + 1
+    held = np.concatenate([np.unique(pairs // len(words) * width + kind[pairs % len(words)]) for kind in of_word.T])
+    holder, held = (held // width).astype(np.int32), (held % width).astype(np.int32)
+    in_toxic, in_all = np.bincount(held, label[holder], width), np.bincount(held, minlength=width)
+    marks, open_ = np.zeros(width, bool), np.ones(len(texts), bool)
+    while True:
+        # Features whose share of toxic documents would be too surprising by chance, for any of so many features.
+        toxic_now, all_now = (np.bincount(held, w[holder], width) for w in (label & open_, open_))
+        share = np.clip(toxic_now / np.maximum(all_now, 1), 1e-9, 1 - 1e-9)
+        usual = np.clip(label[open_].mean(), 1e-9, 1 - 1e-9)
+        surprise = all_now * (share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual)))
+        new = (share >= LEAST_SHARE) & (surprise >= np.log(width) + CAUTION) & ~marks
+        new[-1] = False
+        if not new.any():
+            break
+        marks |= new
+        # Toxic documents that hold a marked word are explained; the next pass looks at the others.
+        open_[holder[marks[held]]] = False
+        open_ |= ~label
     tag = marks[of_word].any(axis=1)[code] & label[doc]
     # Features seen in one document alone teach nothing about others.
     used = np.flatnonzero((in_all[:-1] >= 2) & (in_toxic[:-1] > 0))

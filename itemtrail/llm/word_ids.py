@@ -22,7 +22,7 @@ _END = "</w>"
 class WordIds:
     """Encodes texts with the vocabulary of a ``tokenizers`` file, given as its JSON text.
 
-    Words of plain characters go through ``tiktoken``, which knows no word ends:
+    Words of plain characters, unless they may hold an added token, go through ``tiktoken``, which knows no word ends:
     a zero byte after the word stands for its end. All other words go
     through ``tokenizers`` itself.
     """
@@ -52,9 +52,9 @@ class WordIds:
         self.closes[[i for t, i in vocabulary.items() if t.endswith(_END)]] = True
 
     def words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of lower-case words one after the other in some order, and for each word its start and length."""
+        """The ids of words one after the other in some order, and for each word its start and length."""
         plain = pc.and_(pc.match_substring_regex(words, _PLAIN), pc.invert(pc.match_substring(words, "<|")))
-        marked = pc.replace_substring_regex(words.filter(plain), self.split, "\\1\0")
+        marked = pc.replace_substring_regex(pc.utf8_lower(words.filter(plain)), self.split, "\\1\0")
         ids = self.plain.encode_to_numpy("".join(marked.to_pylist()))
         ends = np.append(0, np.flatnonzero(self.closes[ids]) + 1)
         bounds = ends[np.append(0, np.cumsum(pc.count_substring(marked, "\0").to_numpy()))]
@@ -68,13 +68,11 @@ class WordIds:
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by ``end``, and the texts' bounds among them."""
-        # Only A-Z are lowered before the split; added tokens, which keep their case, are left alone.
         texts = pc.fill_null(texts, "")
         lists = pc.ascii_split_whitespace(texts)
         flat, bounds = lists.flatten(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
         coded = flat.dictionary_encode()
-        special = pc.match_substring(coded.dictionary, "<|")
-        ids, where = self.words(pc.if_else(special, coded.dictionary, pc.utf8_lower(coded.dictionary)))
+        ids, where = self.words(coded.dictionary)
         where = np.append(where, [[len(ids), 1]], axis=0)
         ids = np.append(ids, np.array([end], self.kind))
         words = np.insert(coded.indices.to_numpy(), bounds[1:], len(where) - 1)

@@ -11,20 +11,21 @@ bounded by the partition count and therefore safe to broadcast.
 The range-partitioned rows are read twice (by the scan and by the per-partition
 boundary table) and both reads must see the same partitions. Range boundaries
 come from sampling, so two separately planned exchanges could split the rows
-differently; the partitioned, sorted rows are therefore persisted once and both
-reads use that copy. A lost block is recomputed through the same shuffle
-dependency, with the same boundaries.
+differently; the partitioned, sorted rows are therefore written to the shared
+checkpoint folder once and both reads use that copy. It belongs to one call, so
+a later call sees rows that were added since.
 """
 
 from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from itemtrail.session import settled
+
 PID = "_pid"
 FIRST = "_first"
 
@@ -37,12 +38,12 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
 
 def _ranged(df: DataFrame, sort_cols: list[str], num_partitions: int | None) -> DataFrame:
     n = _partitions(df, num_partitions)
-    return (
+    ranged = (
         df.repartitionByRange(n, *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn(PID, F.spark_partition_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    return settled(ranged)
 
 
 def _shift_fn(key: str, carry: list[str], prefix: str):

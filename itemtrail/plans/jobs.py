@@ -183,7 +183,7 @@ def build_index(
     ).coalesce(1).write.text(os.path.join(out, "metrics"))
     centroids = _reread(
         spark,
-        neighbor_ops.ivf_centroids(vectors, index.nlist, index.seed, neighbor_ops.POINTS_PER_CELL),
+        neighbor_ops.ivf_centroids(vectors, index.nlist, index.seed),
         os.path.join(out, "centroids"),
     )
     found = neighbor_ops.ivf_search(vectors, centroids, index.topn, index.nprobe)
@@ -262,7 +262,10 @@ def answer_lookups(
     answered = _reread(
         spark, recommend_ops.recommend(requests, lists), os.path.join(out, "answers")
     )
-    answered.select("request_id", "items").write.json(os.path.join(out, "responses"))
+    # An unknown item is answered with null, not with an object that lacks the key.
+    answered.select("request_id", "items").write.option("ignoreNullFields", False).json(
+        os.path.join(out, "responses")
+    )
     return answered
 
 

@@ -29,7 +29,7 @@ from itemtrail.operators import vectors as vector_ops
 from itemtrail.operators import walks as walk_ops
 from itemtrail.plans import jobs, tables
 from itemtrail.plans.edge_table import EdgeTable
-from itemtrail.session import output_dir, read_table
+from itemtrail.session import output_dir, read_table, settled
 from itemtrail.sources import adjacency as adjacency_io
 from itemtrail.sources import neighbors as neighbors_io
 from itemtrail.sources import pairs as pairs_io
@@ -260,7 +260,7 @@ def remove_holdout_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _negatives(spark: SparkSession, data_dir: str):
-    edges = train_edges(spark, data_dir).cache()
+    edges = settled(train_edges(spark, data_dir))
     held = holdout.sample_holdout_edges(edges, HOLDOUT.mask_rate, HOLDOUT.seed)
     n = int(held.count() * HOLDOUT.negative_multiplier)
     return edges, held, holdout.sample_negative_pairs(edges, n, seed=HOLDOUT.seed)
@@ -277,7 +277,7 @@ def validation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_prediction_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation pairs; the training graph is written beside them."""
-    edges = train_edges(spark, data_dir).cache()
+    edges = settled(train_edges(spark, data_dir))
     training, validation = holdout.link_prediction_split(
         edges, HOLDOUT.mask_rate, HOLDOUT.negative_multiplier, HOLDOUT.seed
     )
@@ -343,16 +343,14 @@ def exact_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbor_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors, _ = tables.item_vectors(spark, data_dir)
-    vectors = vectors.cache()
+    vectors = settled(vectors)
     exact = neighbor_ops.exact_neighbors(vectors, INDEX.topn - 1)
     return neighbor_ops.neighbor_lists(exact, vector_ops.nonzero_vectors(vectors))
 
 
-def _written_centroids(
-    spark: SparkSession, vectors: DataFrame, name: str, points_per_cell: int = 1
-) -> DataFrame:
+def _written_centroids(spark: SparkSession, vectors: DataFrame, name: str) -> DataFrame:
     path = os.path.join(output_dir(spark, name), "centroids")
-    neighbor_ops.ivf_centroids(vectors, INDEX.nlist, INDEX.seed, points_per_cell).write.parquet(path)
+    neighbor_ops.ivf_centroids(vectors, INDEX.nlist, INDEX.seed).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -363,23 +361,23 @@ def ivf_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ivf_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors, _ = tables.item_vectors(spark, data_dir)
-    vectors = vectors.cache()
+    vectors = settled(vectors)
     return neighbor_ops.ivf_assign(vectors, _written_centroids(spark, vectors, "ivf_assign"))
 
 
 def ivf_search(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors, _ = tables.item_vectors(spark, data_dir)
-    vectors = vectors.cache()
-    centroids = _written_centroids(spark, vectors, "ivf_search", neighbor_ops.POINTS_PER_CELL)
+    vectors = settled(vectors)
+    centroids = _written_centroids(spark, vectors, "ivf_search")
     return neighbor_ops.ivf_search(vectors, centroids, INDEX.topn, INDEX.nprobe)
 
 
 def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """IVF lists with the default settings, written as JSON lines and read back."""
     vectors, _ = tables.item_vectors(spark, data_dir)
-    vectors = vectors.cache()
+    vectors = settled(vectors)
     out = output_dir(spark, "similar_items")
-    centroids = _written_centroids(spark, vectors, "similar_items", neighbor_ops.POINTS_PER_CELL)
+    centroids = _written_centroids(spark, vectors, "similar_items")
     found = neighbor_ops.ivf_search(vectors, centroids, INDEX.topn, INDEX.nprobe)
     lists = neighbor_ops.neighbor_lists(found, vector_ops.nonzero_vectors(vectors))
     neighbors_io.write_neighbors(lists, os.path.join(out, "lists"))
@@ -389,8 +387,8 @@ def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def ivf_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean recall of the default IVF search against exact search."""
     vectors, _ = tables.item_vectors(spark, data_dir)
-    vectors = vectors.cache()
-    centroids = _written_centroids(spark, vectors, "ivf_recall", neighbor_ops.POINTS_PER_CELL)
+    vectors = settled(vectors)
+    centroids = _written_centroids(spark, vectors, "ivf_recall")
     found = neighbor_ops.ivf_search(vectors, centroids, INDEX.topn, INDEX.nprobe)
     exact = neighbor_ops.exact_neighbors(vectors, INDEX.topn - 1)
     return neighbor_ops.recall(found, exact)
@@ -412,7 +410,7 @@ def recommend_from_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _walk_inputs(spark: SparkSession, data_dir: str):
     parsed, edges, _ = tables.adjacency(spark, data_dir)
-    edges = edges.cache()
+    edges = settled(edges)
     popularity = graph.item_popularity(edges, GRAPH.min_in_weight)
     walkable = graph.walkable_items(parsed, edges, GRAPH.min_in_weight)
     return parsed, edges, popularity, walkable
@@ -514,3 +512,59 @@ def negative_sampling_embeddings(spark: SparkSession, data_dir: str) -> DataFram
         EMBEDDING.min_count,
         EMBEDDING.seed,
     )
+
+
+# Measures and products that join several tables -------------------------------------
+
+
+def edge_counts_hot_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-item counts of a log in which one user holds a third of the rows."""
+    return graph.edge_counts(read_table(spark, data_dir, "hot_user_ratings"))
+
+
+def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten unseen items for every user, from the list of the item they liked last."""
+    ratings = read_table(spark, data_dir, "ratings")
+    lists, _ = tables.neighbor_lists(spark, data_dir)
+    return recommend_ops.recommend_unseen(interactions.positive_interactions(ratings), ratings, lists)
+
+
+def next_item_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of next items outside the training year that stored lists foresee, by list length."""
+    liked = interactions.positive_interactions(read_table(spark, data_dir, "ratings"))
+    test = interactions.split_by_year(liked).where(F.col("split") == "test")
+    moves = interactions.valid_transitions(interactions.previous_interaction(test))
+    lists, _ = tables.neighbor_lists(spark, data_dir)
+    return evaluation.foreseen_items(moves, lists)
+
+
+def item_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every item, how much each stage of the recommender holds of it."""
+    liked = interactions.positive_interactions(read_table(spark, data_dir, "ratings"))
+    _, edges, _ = tables.adjacency(spark, data_dir)
+    walks = tables.walks(spark, data_dir)
+    vectors, _ = tables.item_vectors(spark, data_dir)
+    lists, _ = tables.neighbor_lists(spark, data_dir)
+    requests, _ = tables.lookup_requests(spark, data_dir)
+    usable = vector_ops.nonzero_vectors(vectors).select("iid", F.lit(1).alias("usable"))
+    parts = {
+        "likes": liked.select("iid", F.lit(1).alias("n")),
+        "out_weight": edges.select(F.col("src").alias("iid"), F.col("weight").alias("n")),
+        "in_weight": edges.select(F.col("dst").alias("iid"), F.col("weight").alias("n")),
+        "tokens": walks.select(F.explode("items").alias("iid"), F.lit(1).alias("n")),
+        "_vector": vectors.join(usable, "iid", "left").select("iid", F.coalesce("usable", F.lit(0)).alias("n")),
+        "list_size": lists.select("iid", F.size("items").alias("n")),
+        "requests": requests.select(F.col("item").alias("iid"), F.lit(1).alias("n")),
+    }
+    # One sum for each part, so that hot items are added up before the shuffle.
+    named = None
+    for part, rows in parts.items():
+        rows = rows.select("iid", F.lit(part).alias("part"), F.col("n").cast("bigint").alias("n"))
+        named = rows if named is None else named.unionByName(rows)
+    sums = [F.sum(F.when(F.col("part") == part, F.col("n"))).alias(part) for part in parts]
+    counted = named.where(F.col("iid").isNotNull()).groupBy("iid").agg(*sums)
+    numbers = [F.coalesce(c, F.lit(0)).alias(c) for c in ("likes", "out_weight", "in_weight", "tokens")]
+    return counted.select(
+        "iid", *numbers, (F.coalesce("_vector", F.lit(0)) > 0).alias("has_vector"),
+        F.col("list_size").cast("int").alias("list_size"), F.coalesce("requests", F.lit(0)).alias("requests"),
+    )

@@ -198,8 +198,8 @@ SELECT avg(CASE WHEN scorable THEN 0.0 ELSE 1.0 END) AS null_rate FROM scored
 """
 
 _AUC = """
-g AS (SELECT cosine, sum(label) AS pos, sum(1 - label) AS neg FROM scored
-      WHERE cosine IS NOT NULL GROUP BY cosine),
+g AS (SELECT round(cosine, 12) AS cosine, sum(label) AS pos, sum(1 - label) AS neg FROM scored
+      WHERE cosine IS NOT NULL GROUP BY 1),
 r AS (SELECT pos, neg, coalesce(sum(neg) OVER (ORDER BY cosine ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
       FROM g),
 auc AS (SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -38,6 +38,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` worked out now and written to the shared checkpoint folder.
+
+    Every later read sees the same rows in the same partitions, and nothing
+    stays in the executors' memory or is served to other jobs.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def output_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for the tables of one run of job ``name``.
 

@@ -16,11 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Captures the quoted key (group 1) and the count (group 2) of each entry.
-_ENTRY_CAPTURE = r"""('[^']*'|"[^"]*")\s*:\s*([0-9]+)"""
+_ENTRY_CAPTURE = r"""('[^']*'|"(?:[^"\\]|\\.)*+")\s*:\s*([0-9]+)"""
 # Stands in for one entry while the skeleton of a literal is checked.
 _MARK = "\u0001"
 
 
+def _unquoted(key):
+    """The id inside the quotes; in double quotes, JSON escapes are decoded."""
+    decoded = F.call_function(
+        "try_variant_get", F.call_function("try_parse_json", key), F.lit("$"), F.lit("string")
+    )
+    return F.when(key.startswith('"') & key.contains("\\"), decoded).otherwise(
+        F.substring(key, F.lit(2), F.length(key) - 2)
+    )
+
+
 def _well_formed(counter, n_entries):
     """Whether a literal is braces around comma-separated entries (trailing comma allowed).
 
@@ -62,7 +72,7 @@ def parse_adjacency(rows: DataFrame, iid_col: str = "iid", counter_col: str = "c
     entries = F.transform(
         F.arrays_zip(F.col("_keys"), F.col("_counts")),
         lambda x, i: F.struct(
-            F.substring(x["_keys"], F.lit(2), F.length(x["_keys"]) - 2).alias("dst"),
+            _unquoted(x["_keys"]).alias("dst"),
             i.alias("pos"),
             x["_counts"].try_cast("bigint").alias("weight"),
         ),
@@ -128,7 +138,9 @@ def adjacency_text(edges: DataFrame) -> DataFrame:
 def write_adjacency(edges: DataFrame, path: str) -> DataFrame:
     """Write edges as a CSV with header ``iid,counter``; returns what was written."""
     text = adjacency_text(edges)
-    text.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    text.write.mode("errorifexists").options(
+        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(path)
     return text
 
 

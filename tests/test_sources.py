@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from itemtrail.session import output_dir
 from itemtrail.sources import adjacency, neighbors, pairs, ratings, requests, vectors, walks

@@ -50,6 +50,8 @@ class EmbeddingConfig:
     epochs: int = 5
     negative: int = 5
     ns_exponent: float = 0.0
+    # Items are thinned when they hold well over this share of all tokens.
+    sample: float = 0.001
     seed: int = 5566
 
 

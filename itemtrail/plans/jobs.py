@@ -5,6 +5,8 @@ its tables into one output folder.
 * ``build_walk_corpus`` - stored graph to a corpus of weighted random walks.
 * ``build_index``      - walk corpus to item vectors, link-prediction metrics
   and neighbour lists.
+* ``hold_out_and_walk`` - weighted graph to walks and validation pairs.
+* ``held_out_quality`` - weighted graph to the link-prediction quality of its vectors.
 * ``recommend_end_to_end`` - ratings through every stage to neighbour lists.
 * ``answer_lookups``   - a batch of lookup requests against stored lists.
 
@@ -29,7 +31,7 @@ from itemtrail.config import (
     IngestConfig,
     WalkConfig,
 )
-from itemtrail.operators import embedding, evaluation, graph, holdout, interactions, sampling
+from itemtrail.operators import evaluation, graph, holdout, interactions, sampling, skipgram
 from itemtrail.operators import neighbors as neighbor_ops
 from itemtrail.operators import recommend as recommend_ops
 from itemtrail.operators import vectors as vector_ops
@@ -172,9 +174,7 @@ def build_index(
     """
     vectors = _reread(
         spark,
-        embedding.train_embeddings(
-            walks, emb.vector_size, emb.window, emb.min_count, emb.epochs, emb.seed
-        ),
+        skipgram.train_embeddings(walks, emb),
         os.path.join(out, "embeddings"),
     )
     metrics = evaluation.evaluate_links(pairs, vectors, oov="skip").first()
@@ -192,44 +192,32 @@ def build_index(
     return neighbors_io.read_neighbor_json(spark, os.path.join(out, "lists"))
 
 
-def recommend_end_to_end(
+def hold_out_and_walk(
     spark: SparkSession,
-    ratings: DataFrame,
+    edges: DataFrame,
     out: str,
-    ingest: IngestConfig = IngestConfig(),
     graph_cfg: GraphConfig = GraphConfig(),
     holdout_cfg: HoldoutConfig = HoldoutConfig(),
     walk_cfg: WalkConfig = WalkConfig(),
-    emb: EmbeddingConfig = EmbeddingConfig(),
-    index: IndexConfig = IndexConfig(),
-    evaluate: bool = True,
-    hold_out: bool = True,
-    walks_per_item: int | None = 80,
-) -> DataFrame:
-    """Typed ratings through every stage to neighbour lists ``(iid, items)``.
+    walks_per_item: int = 80,
+) -> tuple[DataFrame, DataFrame]:
+    """``(walks, validation_pairs)`` of a weighted graph.
 
-    With ``hold_out`` a fifth of the edges is kept out of training and scored
-    by link prediction at the end (``metrics`` in ``out``). With
-    ``walks_per_item`` the corpus holds that many walks per item surviving
-    pruning (DeepWalk's walks per vertex), so it grows with the graph;
-    ``None`` uses ``walk_cfg.n_walk``.
+    A share of the edges is kept out of the walks, to be told from non-edges
+    later. There are ``walks_per_item`` walks for each item that survives
+    pruning (DeepWalk's walks per vertex), so the corpus grows with the graph.
     """
-    train = interactions.train_interactions(ratings, ingest.min_rate, ingest.train_year)
-    edges = _reread(spark, graph.edge_counts(train, graph_cfg.max_gap), os.path.join(out, "edges"))
-    if hold_out:
-        training, validation = holdout.link_prediction_split(
-            edges, holdout_cfg.mask_rate, holdout_cfg.negative_multiplier, holdout_cfg.seed
-        )
-        training = _reread(spark, training, os.path.join(out, "training_edges"))
-        validation = _reread(spark, validation, os.path.join(out, "validation_pairs"))
-    else:
-        training, validation = edges, None
-    sources = training.select(F.col("src").alias("iid")).distinct()
+    training, validation = holdout.link_prediction_split(
+        edges, holdout_cfg.mask_rate, holdout_cfg.negative_multiplier, holdout_cfg.seed
+    )
+    training = _reread(spark, training, os.path.join(out, "training_edges"))
+    validation = _reread(spark, validation, os.path.join(out, "validation_pairs"))
     popularity = _reread(
         spark, graph.item_popularity(training, graph_cfg.min_in_weight), os.path.join(out, "popularity")
     )
+    sources = training.select(F.col("src").alias("iid")).distinct()
     walkable = graph.walkable_items(sources, training, graph_cfg.min_in_weight)
-    n_walk = walk_cfg.n_walk if walks_per_item is None else max(1, walks_per_item * popularity.count())
+    n_walk = walks_per_item * popularity.count()
     starts = _reread(
         spark,
         sampling.walk_starts(popularity, walkable, n_walk, walk_cfg.uniform_ratio, walk_cfg.seed),
@@ -240,15 +228,44 @@ def recommend_end_to_end(
         graph.transition_probabilities(graph.prune_rare_items(training, graph_cfg.min_in_weight)),
         os.path.join(out, "transitions"),
     )
-    walks = _reread(
-        spark,
-        walk_ops.random_walks(starts.select("walk_id", "iid"), transitions, walk_cfg.stop_prob, walk_cfg.max_length, walk_cfg.seed),
-        os.path.join(out, "walks"),
+    walks = walk_ops.random_walks(
+        starts.select("walk_id", "iid"), transitions, walk_cfg.stop_prob, walk_cfg.max_length, walk_cfg.seed
+    )
+    return _reread(spark, walks, os.path.join(out, "walks")), validation
+
+
+def held_out_quality(
+    spark: SparkSession, edges: DataFrame, out: str, emb: EmbeddingConfig = EmbeddingConfig(), walks_per_item: int = 10
+) -> DataFrame:
+    """One row ``(auc, null_rate)``: how well vectors learned from walks tell held-out edges from non-edges."""
+    walks, validation = hold_out_and_walk(spark, edges, out, walks_per_item=walks_per_item)
+    vectors = _reread(spark, skipgram.train_embeddings(walks, emb), os.path.join(out, "embeddings"))
+    return evaluation.evaluate_links(validation, vectors)
+
+
+def recommend_end_to_end(
+    spark: SparkSession,
+    ratings: DataFrame,
+    out: str,
+    ingest: IngestConfig = IngestConfig(),
+    graph_cfg: GraphConfig = GraphConfig(),
+    holdout_cfg: HoldoutConfig = HoldoutConfig(),
+    walk_cfg: WalkConfig = WalkConfig(),
+    emb: EmbeddingConfig = EmbeddingConfig(),
+    index: IndexConfig = IndexConfig(),
+    walks_per_item: int = 80,
+) -> DataFrame:
+    """Typed ratings through every stage to neighbour lists ``(iid, items)``.
+
+    A fifth of the edges is kept out of training and scored by link
+    prediction at the end (``index/metrics`` in ``out``).
+    """
+    train = interactions.train_interactions(ratings, ingest.min_rate, ingest.train_year)
+    edges = _reread(spark, graph.edge_counts(train, graph_cfg.max_gap), os.path.join(out, "edges"))
+    walks, validation = hold_out_and_walk(
+        spark, edges, out, graph_cfg, holdout_cfg, walk_cfg, walks_per_item
     )
-    if evaluate and validation is not None:
-        return build_index(spark, walks, validation, os.path.join(out, "index"), emb, index)
-    empty = spark.createDataFrame([], "src string, dst string, label int")
-    return build_index(spark, walks, empty, os.path.join(out, "index"), emb, index)
+    return build_index(spark, walks, validation, os.path.join(out, "index"), emb, index)
 
 
 def answer_lookups(
@@ -274,5 +291,7 @@ __all__ = [
     "build_graph",
     "build_index",
     "build_walk_corpus",
+    "held_out_quality",
+    "hold_out_and_walk",
     "recommend_end_to_end",
 ]

@@ -394,6 +394,15 @@ def ivf_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbor_ops.recall(found, exact)
 
 
+def ivf_recall_by_probes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall and cost of the IVF search for every number of probed cells."""
+    vectors, _ = tables.item_vectors(spark, data_dir)
+    vectors = settled(vectors)
+    centroids = _written_centroids(spark, vectors, "ivf_recall_by_probes")
+    exact = neighbor_ops.exact_neighbors(vectors, INDEX.topn - 1)
+    return neighbor_ops.recall_by_probes(vectors, centroids, exact, INDEX.nlist)
+
+
 def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, _ = tables.lookup_requests(spark, data_dir)
     lists, _ = tables.neighbor_lists(spark, data_dir)
@@ -449,8 +458,25 @@ def noise_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding.noise_distribution(vocab, EMBEDDING.ns_exponent)
 
 
+def epoch_training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first epoch's windows, with frequent items thinned and each window shrunk at random."""
+    walks = tables.walks(spark, data_dir)
+    thinned = embedding.thinned_items(embedding.walk_vocabulary(walks), EMBEDDING.sample)
+    return embedding.training_windows(walks, thinned, EMBEDDING.window, EMBEDDING.seed)
+
+
 def train_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return embedding.train_embeddings(tables.walks(spark, data_dir))
+    """Skip-gram vectors with 5 negatives per pair, window 7, 5 epochs."""
+    return skipgram.train_embeddings(tables.walks(spark, data_dir), EMBEDDING)
+
+
+def community_link_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC and null rate of vectors learned on an item graph made of communities."""
+    stored = read_table(spark, data_dir, "community_edges").where("dst IS NOT NULL AND weight >= 1")
+    edges = stored.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    out = output_dir(spark, "community_link_quality")
+    edges.write.parquet(os.path.join(out, "edges"))
+    return jobs.held_out_quality(spark, spark.read.parquet(os.path.join(out, "edges")), out, EMBEDDING)
 
 
 # Multi-stage jobs --------------------------------------------------------------------
@@ -500,20 +526,6 @@ def edge_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.merge(late, "loaded-from-2000-07-01")
 
 
-def negative_sampling_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Skip-gram vectors with 5 negatives per pair, window 7, 5 epochs."""
-    return skipgram.train_negative_sampling(
-        tables.walks(spark, data_dir),
-        EMBEDDING.vector_size,
-        EMBEDDING.window,
-        EMBEDDING.negative,
-        EMBEDDING.ns_exponent,
-        EMBEDDING.epochs,
-        EMBEDDING.min_count,
-        EMBEDDING.seed,
-    )
-
-
 # Measures and products that join several tables -------------------------------------
 
 

@@ -9,7 +9,7 @@
 * ``holdout``      - held-out edges, negative pairs, validation pairs.
 * ``vectors``      - unit scaling and pair lookups; ``evaluation`` - AUC and null rate.
 * ``neighbors``    - exact and inverted-file neighbour search.
-* ``embedding``    - vocabulary, window pairs, noise distribution, MLlib training;
+* ``embedding``    - vocabulary, window pairs, noise distribution, training windows;
   ``skipgram``     - negative-sampling training.
 * ``recommend``    - lookup answers from neighbour lists.
 """

@@ -137,25 +137,31 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def sample_languages(
     labelled: DataFrame, text: str = "text", lang: str = "lang", chars: int = SAMPLE_CHARS, docs: int = SAMPLE_DOCS
 ) -> dict[str, str]:
-    """Sample text of every language: passages at hashed places of at most ``docs`` documents, ``chars`` in all."""
+    """Sample text of every language: passages at hashed places of at most ``docs`` texts, ``chars`` in all.
+
+    Copies of a text count once. Languages of fewer texts give longer passages of each.
+    """
     rows = labelled.filter(F.col(lang).isNotNull() & (F.length(F.btrim(text)) > 0)).select(
-        F.col(lang).alias("lang"), F.col(text).alias("text")
+        F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("hash")
     )
-    sizes = rows.groupBy("lang").count()
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    piece = chars // docs
-    place = F.pmod(F.xxhash64("text", F.lit("place")), F.greatest(F.length("text") - piece, F.lit(0)) + 1)
-    # Four times the wanted documents are ranked, however many there are.
-    some = rows.withColumn("chance", chance).join(F.broadcast(sizes), "lang").filter(
+    distinct = rows.select("lang", "hash").distinct()
+    sizes = distinct.groupBy("lang").count()
+    chance = F.pmod("hash", F.lit(1 << 30)) / F.lit(float(1 << 30))
+    # Four times the wanted texts are ranked, however many there are.
+    some = distinct.withColumn("chance", chance).join(F.broadcast(sizes), "lang").filter(
         F.col("chance") * F.col("count") < 4 * docs
     )
-    ranked = some.select(
-        "lang",
-        F.substring("text", (place + 1).cast("int"), F.lit(piece)).alias("piece"),
-        F.row_number().over(Window.partitionBy("lang").orderBy("chance", "text")).alias("nth"),
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("chance", "hash"))
+    chosen = some.withColumn("nth", nth).filter(F.col("nth") <= docs)
+    size = F.floor(F.lit(chars) / F.least("count", F.lit(docs))).cast("int")
+    place = F.pmod(F.xxhash64("text", F.lit("place")), F.greatest(F.length("text") - size, F.lit(0)) + 1)
+    pieces = (
+        rows.join(F.broadcast(chosen), ["lang", "hash"])  # docs rows per language
+        .select("lang", "nth", F.substring("text", (place + 1).cast("int"), size).alias("piece"))
+        .groupBy("lang", "nth").agg(F.min("piece").alias("piece"))
     )
     samples: dict[str, str] = {}
-    for row in ranked.filter(F.col("nth") <= docs).orderBy("lang", "nth").collect():
+    for row in pieces.orderBy("lang", "nth").collect():
         samples[row["lang"]] = samples.get(row["lang"], "") + " " + row["piece"]
     return samples
 

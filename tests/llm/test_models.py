@@ -105,6 +105,16 @@ def test_languages_of_odd_texts(spark, docs, texts, empty):
     assert language.sample_languages(docs) == {}
 
 
+def test_languages_of_many_copies(spark):
+    # Made-up words; every text of the second language has thousands of copies.
+    plain = spark.range(500).selectExpr("concat('some words of text number ', id) text", "'aa' lang")
+    for start in range(0, 40, 10):
+        copied = spark.range(20_000).selectExpr(f"concat('zuk vorral miktu ', id % 10 + {start}) text", "'bb' lang")
+        samples = language.sample_languages(plain.union(copied))
+        assert sorted(samples) == ["aa", "bb"]
+        assert all(samples["bb"].count(f"miktu {i}") == 1 for i in range(start, start + 10))
+
+
 def test_held_out_languages(spark, sf01):
     docs = spark.read.parquet(os.path.join(sf01, "documents.parquet")).select("doc_id", "lang")
     rows = queries.document_language(spark, sf01).filter("held_out").join(docs, "doc_id")

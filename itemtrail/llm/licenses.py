@@ -23,6 +23,7 @@ SPELLINGS = {
     "centre": "center",
     "favour": "favor",
     "fulfil": "fulfill",
+    "https": "http",
     "judgement": "judgment",
     "organisation": "organization",
     "recognise": "recognize",
@@ -60,7 +61,7 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
 
-#: Licence texts by name, without titles and copyright lines. A title in a document is cut off by the same rule as a copyright line.
+#: Licence texts by name.
 TEXTS = {
     "MIT": [_MIT],
     "ISC": [_ISC],
@@ -71,18 +72,26 @@ TEXTS = {
     ],
 }
 
-
+#: Words that follow "copyright" within licence texts, where a line can begin with it; other words are a holder's name.
+_TERMS = (
+    r"(?:(?:notices?|holders?|owners?|ownership|and|laws?|interests?|disclaimer|resulting|permission|on|licen[cs]es?|treaty"
+    r"|statements?|or|of|if|doctrines|are)\b|the(?:[ \t]++(?:software|library)\b|[ \t\r]*+$))"
+)
+#: Lines that state a copyright: a sign, a year, a place for one or a holder follows the word.
+_COPYRIGHT = (
+    r"(?m)^[ \t]*+[*#/;-]*+[ \t]*+(?:copyright[ \t:]*+(?:\(c\)|©|[\d<\[{]|(?<=[ \t:])(?!" + _TERMS + r")\p{L})"
+    r"|\(c\)[ \t]*+(?:copyright|\d)|©|all rights reserved[. \t\r]*+$).*$"
+)
+_NAMED = r"(?:mit|expat|x11|isc|zlib|0bsd|bsd|new|modified|revised|simplified|zero|clause|two|three|[023]) "
+#: Titles that copies put before texts which have none themselves.
+_TITLE = rf"^ (?:the )?(?:(?:{_NAMED})++license (?:{_NAMED})*+|bsd zero clause |zero clause bsd )"
 def canonical(text: Column) -> Column:
     """The text in lower case with single spaces, without copyright lines, titles and punctuation."""
-    text = F.lower(text)
-    # Lines that only state a copyright, or only name the licence, differ between copies.
-    text = F.regexp_replace(
-        text, r"(?m)^[ \t]*+[*#/;-]*+[ \t]*+(copyright\b|\(c\)|©|all rights reserved|[\w-]++ licen[cs]e[. \t\r]*$).*$", " "
-    )
+    text = F.regexp_replace(F.lower(text), _COPYRIGHT, " ")
     text = F.concat(F.lit(" "), F.btrim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for other, kept in SPELLINGS.items():
         text = F.replace(text, F.lit(f" {other} "), F.lit(f" {kept} "))
-    return F.btrim(text)
+    return F.btrim(F.regexp_replace(text, _TITLE, " "))
 
 
 def known_digests(texts: DataFrame) -> DataFrame:

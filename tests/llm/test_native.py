@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -99,6 +100,25 @@ def test_licence_texts_match_in_other_spelling(spark, docs, texts, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_licence_texts_match_in_all_line_breaks(spark):
+    # Holders and years are made up for the test.
+    heads = {
+        "MIT": "The MIT License (MIT)\n\nCopyright (c) 2020 Somebody Made Up\n\n",
+        "ISC": "ISC License\n\nCopyright Somebody Made Up\n\n",
+    }
+    found, names = {}, {}
+    for name, copies in licenses.TEXTS.items():
+        for width in (0, *range(50, 81, 3)):
+            # Blocks with a copyright line of their own keep their breaks.
+            blocks = [
+                b if not width or re.search(r"(?im)^\W*copyright\W+(\(c\)|©|\[|\d)", b) else textwrap.fill(b, width, break_on_hyphens=False)
+                for b in re.split(r"\n\s*\n", copies[0])
+            ]
+            names[len(found)], found[len(found)] = name, heads.get(name, "") + "\n\n".join(blocks)
+    rows = licenses.scan_licenses(table(spark, found)).collect()
+    assert {(names[r["doc_id"]], r["license"]) for r in rows} == {(name, name) for name in licenses.TEXTS}
+
+
 def test_punctuation_runs_take_linear_time(spark):
     odd = {1: "\n" * 200_000, 2: "-" * 200_000, 3: "#\t " * 100_000}
     assert licenses.scan_licenses(table(spark, odd)).filter("license is not null").count() == 0

@@ -105,6 +105,7 @@ def test_licence_texts_match_in_all_line_breaks(spark):
     heads = {
         "MIT": "The MIT License (MIT)\n\nCopyright (c) 2020 Somebody Made Up\n\n",
         "ISC": "ISC License\n\nCopyright Somebody Made Up\n\n",
+        "BSD-3-Clause": "BSD 3-Clause License\n\nCopyright 2020, The Made Up Authors\nAll rights reserved.\n\n",
     }
     found, names = {}, {}
     for name, copies in licenses.TEXTS.items():
@@ -119,6 +120,20 @@ def test_licence_texts_match_in_all_line_breaks(spark):
     assert {(names[r["doc_id"]], r["license"]) for r in rows} == {(name, name) for name in licenses.TEXTS}
 
 
+def test_standard_notices_and_tags(spark):
+    # Made-up source files.
+    found = {
+        1: "# Licensed under the Apache License, Version 2.0 (the\n# \"License\"); you may not use this file except",
+        2: "/* SPDX-License-Identifier: (gpl-2.0-only WITH Linux-syscall-note) OR MIT */\nint x;",
+        3: " * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation, "
+           "either version 3 of the License, or\n * (at your option) any later version.",
+        4: "// SPDX-License-Identifier: EPL-2.0\r\n",
+        5: "No licence is named here.",
+    }
+    rows = {r["doc_id"]: r["notices"] for r in licenses.scan_licenses(table(spark, found)).collect()}
+    assert rows == {1: ["Apache-2.0"], 2: ["GPL-2.0-only", "MIT"], 3: ["GPL-3.0-or-later"], 4: ["EPL-2.0"], 5: []}
+
+
 def test_punctuation_runs_take_linear_time(spark):
     odd = {1: "\n" * 200_000, 2: "-" * 200_000, 3: "#\t " * 100_000}
     assert licenses.scan_licenses(table(spark, odd)).filter("license is not null").count() == 0

@@ -2,7 +2,7 @@
 
 Documents are labelled as a whole, so labels of single words are derived first:
 in toxic documents, the words whose spelling or beginning hardly occurs in clean
-ones. A two-tag random field then learns from these labelled words, with weights
+ones. All labelled texts are counted for this. A two-tag random field then learns from these labelled words, with weights
 for words, for beginnings of words and for the step from one tag to the next.
 Forward-backward passes give each word's probability of being toxic; the
 strongest one, calibrated on labelled documents, is the document's score.
@@ -10,6 +10,7 @@ strongest one, calibrated on labelled documents, is the document's score.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -20,11 +21,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemtrail.llm.storage import text_slices, with_columns
+from itemtrail.llm.storage import stored, text_slices, with_columns
 
-#: Labelled documents that the model is fitted on at most, and characters used of each.
+#: Whole documents that the field's weights are fitted on at most, and their characters in all; half for each label.
 FIT_DOCS = 3000
-FIT_CHARS = 4000
+FIT_CHARS = 6_000_000
 #: A word's spelling and its beginnings of these lengths are its features.
 PREFIXES = (3, 4, 5, 6, 7)
 #: Share of toxic documents among those that hold a feature, before it can mark words as toxic.
@@ -46,8 +47,14 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     return coded.indices.to_numpy(), spelled, np.concatenate(([0], np.cumsum(filled)))[bounds]
 
 
-def _features(words: pa.Array) -> Iterator[pa.Array]:
-    """The features of each distinct word, one array for each kind; null where a word is too short."""
+def _features(words: pa.Array, marked: pa.Array | None = None) -> Iterator[pa.Array]:
+    """The features of each distinct word, one array for each kind; null where a word is too short.
+
+    With ``marked``, words that hold a feature listed there have the feature ``!`` too.
+    """
+    if marked is not None:
+        found = [pc.is_in(kind, marked).to_numpy(zero_copy_only=False) for kind in _features(words)]
+        yield pc.if_else(np.any(found, axis=0), "!", pa.scalar(None, pa.string()))
     yield pc.binary_join_element_wise("=", words, "")
     long = pc.utf8_length(words)
     for n in PREFIXES:
@@ -89,10 +96,11 @@ class ToxicTagger:
     bias: float = 0.0
     steps: np.ndarray = field(default_factory=lambda: np.ones((2, 2)))
     scale: tuple[float, float] = (0.0, 0.0)
+    marked: pa.Array | None = None
 
     def word_odds(self, words: pa.Array) -> np.ndarray:
         total = np.full(len(words), self.bias)
-        for kind in _features(words):
+        for kind in _features(words, self.marked):
             place = pc.fill_null(pc.index_in(kind, self.names), len(self.weights)).to_numpy(zero_copy_only=False)
             total += np.append(self.weights, 0.0)[place]
         return np.exp(np.clip(total, -_BOUND, _BOUND))
@@ -117,15 +125,21 @@ class ToxicTagger:
         return np.where(np.isinf(top), 0.0, 1 / (1 + np.exp(-np.clip(a + b * known, -_BOUND, _BOUND))))
 
 
-def fit_tagger(texts: list[str], toxic: list[int], rounds: int = 40) -> ToxicTagger:
-    """Fit on whole documents with labels 0 and 1; without both classes, all scores are 0.5 or the one class's."""
+def fit_tagger(
+    texts: list[str], toxic: list[int], rounds: int = 40, marked: pa.Array | None = None, usual_share: float | None = None
+) -> ToxicTagger:
+    """Fit on whole documents with labels 0 and 1; without both classes, all scores are 0.5 or the one class's.
+
+    ``marked`` are the features that mark words as toxic, found in these documents if not given.
+    ``usual_share`` is the share of toxic documents where the scores will be used, if it differs from that in ``toxic``.
+    """
     label = np.array(toxic, bool)
     if label.all() or not label.any():
         level = 0.0 if not len(label) else _BOUND if label.all() else -_BOUND
         return ToxicTagger(scale=(level, 0.0))
     code, words, bounds = words_of(pa.array(texts, pa.string()))
     doc = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    kinds = [k.dictionary_encode() for k in _features(words)]
+    kinds = [k.dictionary_encode() for k in _features(words, marked)]
     names = pa.concat_arrays([k.dictionary for k in kinds])
     # Feature numbers of each distinct word; the last number stands for none.
     shift = np.cumsum([0, *(len(k.dictionary) for k in kinds)])
@@ -143,7 +157,9 @@ def fit_tagger(texts: list[str], toxic: list[int], rounds: int = 40) -> ToxicTag
     holder, held = (held // width).astype(np.int32), (held % width).astype(np.int32)
     in_toxic, in_all = np.bincount(held, label[holder], width), np.bincount(held, minlength=width)
     marks, open_ = np.zeros(width, bool), np.ones(len(texts), bool)
-    while True:
+    if marked is not None:
+        marks[:-1] = pc.equal(names, "!").to_numpy(zero_copy_only=False)
+    while marked is None:
         # Features whose share of toxic documents would be too surprising by chance, for any of so many features.
         toxic_now, all_now = (np.bincount(held, w[holder], width) for w in (label & open_, open_))
         share = np.clip(toxic_now / np.maximum(all_now, 1), 1e-9, 1 - 1e-9)
@@ -163,7 +179,7 @@ def fit_tagger(texts: list[str], toxic: list[int], rounds: int = 40) -> ToxicTag
     place = np.full(len(names) + 1, len(used))
     place[used] = np.arange(len(used))
     of_word = place[of_word]
-    model = ToxicTagger(names.take(pa.array(used)), np.zeros(len(used)), -3.0, np.ones((2, 2)))
+    model = ToxicTagger(names.take(pa.array(used)), np.zeros(len(used)), -3.0, np.ones((2, 2)), marked=marked)
     inner = np.flatnonzero(np.diff(doc) == 0) if len(doc) else np.zeros(0, int)
     seen_steps = np.bincount(2 * tag[inner] + tag[inner + 1], minlength=4).reshape(2, 2)
     flat = np.zeros(len(used) + 5)
@@ -188,36 +204,116 @@ def fit_tagger(texts: list[str], toxic: list[int], rounds: int = 40) -> ToxicTag
     kept = np.abs(model.weights) > 0.01
     model.names, model.weights = model.names.filter(pa.array(kept)), model.weights[kept]
     top = model.strongest(*model.marginals(pa.array(texts, pa.string())))
-    model.scale = _calibrate(top[np.isfinite(top)], label[np.isfinite(top)])
+    here = label.mean()
+    there = here if usual_share is None else usual_share
+    weight = np.where(label, there / here, (1 - there) / (1 - here))
+    known = np.isfinite(top)
+    model.scale = _calibrate(top[known], label[known], weight[known])
     return model
 
 
-def _calibrate(top: np.ndarray, label: np.ndarray) -> tuple[float, float]:
+def _calibrate(top: np.ndarray, label: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
     """Intercept and slope of a logistic curve through the labels, by Newton steps with a small penalty."""
     x = np.stack([np.ones(len(top)), top / 10], axis=1)
     w = np.zeros(2)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -_BOUND, _BOUND)))
-        w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2), x.T @ (label - p) - 0.01 * w)
+        w += np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2), x.T @ (weight * (label - p)) - 0.01 * w)
     return float(w[0]), float(w[1] / 10)
 
 
+def _passages(labelled: DataFrame) -> DataFrame:
+    """Words of all texts with the word before them, or after the first one; ``doc`` and ``label`` say where."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in text_slices(whole, 2, _TOGETHER):
+                code, words, bounds = words_of(batch.column(2))
+                if not len(code):
+                    continue
+                row = np.repeat(np.arange(len(batch)), np.diff(bounds))
+                near = np.append(-1, code[:-1]).astype(np.int64)
+                first = bounds[:-1][np.diff(bounds) > 0]
+                alone = first + 1 == bounds[1:][np.diff(bounds) > 0]
+                near[first] = np.where(alone, -1, code[np.minimum(first + 1, len(code) - 1)])
+                label = batch.column(1).to_numpy()[row]
+                fresh = np.unique(((near + 1) * len(words) + code) * 2 + label, return_index=True)[1]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).take(pa.array(row[fresh])), pa.array(label[fresh], pa.int32()),
+                        words.take(pa.array(near[fresh], mask=near[fresh] < 0)), words.take(pa.array(code[fresh])),
+                    ],
+                    ["doc", "label", "near", "word"],
+                )
+
+    return labelled.select("doc", "label", "text").mapInArrow(scan, "doc long, label int, near string, word string")
+
+
+def find_marks(labelled: DataFrame, toxic: int, clean: int) -> list[str]:
+    """Features that mark words as toxic, by the rule of ``fit_tagger`` over all rows of ``doc``, ``label`` and ``text``.
+
+    ``toxic`` and ``clean`` are the numbers of rows with these labels.
+    """
+    # Words next to the same word come from copied passages, which count once for each class.
+    once = _passages(labelled).groupBy(F.xxhash64("near", "word").alias("pair"), "label", "word").agg(F.min("doc").alias("doc"))
+    held = stored(
+        once.groupBy("doc", "label").agg(F.collect_set("word").alias("words"))
+        .select("doc", "label", F.array_distinct(F.flatten(F.transform("words", lambda word: F.array(
+            F.concat(F.lit("="), word), *[F.when(F.length(word) > n, F.substring(word, 1, n)) for n in PREFIXES]
+        )))).alias("features")), "toxic-features",
+    )
+    each = held.select("doc", "label", F.explode("features").alias("feature")).filter("feature is not null")
+    counts = stored(each.groupBy("feature").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")), "toxic-counts")
+    enough = math.log(max(counts.count(), 1)) + CAUTION
+    # Shares only fall while documents are explained, so no other feature can mark later. One document proves nothing.
+    able = counts.filter((F.col("toxic") >= 2) & (F.col("toxic") >= LEAST_SHARE * (F.col("toxic") + F.col("clean"))))
+    left = stored(each.filter("label = 1").join(able.select("feature", "clean"), "feature").select("doc", "feature", "clean"), "toxic-open")
+    marks: list[str] = []
+    while toxic:
+        usual = min(max(toxic / (toxic + clean), 1e-9), 1 - 1e-9)
+        total = F.col("count") + F.col("clean")
+        share = F.least(F.col("count") / total, F.lit(1 - 1e-9))
+        surprise = total * (share * F.log(share / usual) + (1 - share) * F.log((1 - share) / (1 - usual)))
+        new = [r["feature"] for r in left.groupBy("feature", "clean").count().filter((share >= LEAST_SHARE) & (surprise >= enough)).collect()]
+        if not new:
+            break
+        marks += new
+        # Documents that hold a marked word are explained; the next pass looks at the others.
+        named = left.sparkSession.createDataFrame([(f,) for f in new], "feature string")
+        explained = stored(left.join(named, "feature", "left_semi").select("doc").distinct(), "toxic-explained")
+        toxic -= explained.count()
+        left = stored(left.join(explained, "doc", "left_anti"), "toxic-open")
+    return sorted(marks)
+
+
 def train_tagger(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
     fit_docs: int = FIT_DOCS, fit_chars: int = FIT_CHARS,
 ) -> ToxicTagger:
-    """Fit on at most ``fit_docs`` labelled documents, chosen by hash of their key.
+    """Find toxic words in all labelled texts, and fit the field's weights on some of them.
 
-    Of each, up to ``fit_chars`` characters are used. Null labels and texts are left out.
+    These are at most ``fit_docs`` whole texts of ``fit_chars`` characters in all, half for each label, chosen by hash.
+    Null labels and texts are left out.
     """
     named = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).filter("label in (0, 1)")
-    chosen = named.orderBy(F.xxhash64("key"), "key").limit(fit_docs)
-    rows = (
-        docs.select(F.col(key).alias("key"), F.substring(text, 1, fit_chars).alias("text"))
-        .join(F.broadcast(chosen), "key")  # fit_docs rows
-        .filter("text is not null").orderBy("key", "text").collect()
+    labelled = (
+        docs.select(F.col(key).alias("key"), F.col(text).alias("text")).filter("text is not null").join(named, "key")
+        .select(F.xxhash64("key", "text").alias("doc"), "label", "text")
     )
-    return fit_tagger([r["text"] for r in rows], [r["label"] for r in rows])
+    sizes = stored(labelled.select("doc", "label", F.length("text").alias("size")), "toxic-sizes")
+    count = {r["label"]: r["count"] for r in sizes.groupBy("label").count().collect()}
+    chosen = []
+    for value in count:
+        room = fit_chars // 2
+        for r in sizes.filter(F.col("label") == value).orderBy("doc").limit(fit_docs // 2).collect():
+            if r["size"] <= room:
+                room -= r["size"]
+                chosen.append((r["doc"],))
+    some = docs.sparkSession.createDataFrame(chosen, "doc long").distinct()
+    rows = labelled.join(F.broadcast(some), "doc").dropDuplicates(["doc", "label"]).orderBy("doc", "label").collect()
+    toxic, clean = count.get(1, 0), count.get(0, 0)
+    marks = pa.array(find_marks(labelled, toxic, clean) if toxic and clean else [], pa.string())
+    return fit_tagger([r["text"] for r in rows], [r["label"] for r in rows], marked=marks, usual_share=toxic / max(toxic + clean, 1))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicTagger, text: str = "text") -> DataFrame:

@@ -64,6 +64,21 @@ def test_labels_of_one_class_or_none():
         assert ((scores > 0.5) == expected).all()
 
 
+def test_late_and_rare_insults_are_learnt(spark):
+    # Made-up words; the insults stand behind 6,000 characters, and each in a few of many documents.
+    rng = random.Random(3)
+    words = [a + b + c for a in ("ka", "mo", "ti") for b in ("n", "ll", "sto") for c in ("ra", "vi", "du")]
+    texts = [" ".join(rng.choices(words, k=rng.randint(5, 30))) for _ in range(6000)]
+    insults = [f"{a}{b}zzg" for a in "bdfghjklmp" for b in "aeiou"]
+    for i in range(600):
+        texts[i] = " ".join(rng.choices(words, k=1100 if i % 4 == 0 else 20)) + f" {insults[i % 50]} " + rng.choice(words)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = toxicity.train_tagger(docs, docs.selectExpr("doc_id", "int(doc_id < 600) toxic"), fit_docs=200)
+    new = spark.createDataFrame([(i, f"kanra {w} molldu") for i, w in enumerate([*insults, "tinvi"])], "doc_id long, text string")
+    found = {r["doc_id"]: r["toxicity"] >= 0.5 for r in toxicity.score_toxicity(new, model).collect()}
+    assert all(found[i] for i in range(50)) and not found[50]
+
+
 def test_held_out_toxicity(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))

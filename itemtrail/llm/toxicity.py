@@ -35,6 +35,8 @@ CAUTION = 1.0
 _WORD = re.compile(r"[^ \t-\r]+")
 _BOUND = 30.0
 _TOGETHER = 8 << 20
+#: Hash slots by which the texts asked for are found among all texts.
+_SLOTS = 1 << 20
 
 
 def words_of(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
@@ -222,13 +224,16 @@ def _calibrate(top: np.ndarray, label: np.ndarray, weight: np.ndarray) -> tuple[
     return float(w[0]), float(w[1] / 10)
 
 
-def _passages(labelled: DataFrame) -> DataFrame:
-    """Words of all texts with the word before them, or after the first one; ``doc`` and ``label`` say where."""
+def _passages(rows: DataFrame, only: pa.Array | None = None) -> DataFrame:
+    """Words of all texts with the word before them, or after the first one; ``doc`` says where.
+
+    With ``only``, words that hold none of these features are left out.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in text_slices(whole, 2, _TOGETHER):
-                code, words, bounds = words_of(batch.column(2))
+            for batch in text_slices(whole, 1, _TOGETHER):
+                code, words, bounds = words_of(batch.column(1))
                 if not len(code):
                     continue
                 row = np.repeat(np.arange(len(batch)), np.diff(bounds))
@@ -236,38 +241,69 @@ def _passages(labelled: DataFrame) -> DataFrame:
                 first = bounds[:-1][np.diff(bounds) > 0]
                 alone = first + 1 == bounds[1:][np.diff(bounds) > 0]
                 near[first] = np.where(alone, -1, code[np.minimum(first + 1, len(code) - 1)])
-                label = batch.column(1).to_numpy()[row]
-                fresh = np.unique(((near + 1) * len(words) + code) * 2 + label, return_index=True)[1]
+                if only is not None:
+                    held = np.any([pc.is_in(kind, only).to_numpy(zero_copy_only=False) for kind in _features(words)], axis=0)
+                    asked = np.flatnonzero(held[code])
+                    row, near, code = row[asked], near[asked], code[asked]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).take(pa.array(row[fresh])), pa.array(label[fresh], pa.int32()),
-                        words.take(pa.array(near[fresh], mask=near[fresh] < 0)), words.take(pa.array(code[fresh])),
+                        batch.column(0).take(pa.array(row)),
+                        words.take(pa.array(near, mask=near < 0)), words.take(pa.array(code)),
                     ],
-                    ["doc", "label", "near", "word"],
+                    ["doc", "near", "word"],
                 )
 
-    return labelled.select("doc", "label", "text").mapInArrow(scan, "doc long, label int, near string, word string")
+    return rows.select("doc", "text").mapInArrow(scan, "doc long, near string, word string")
 
 
-def find_marks(labelled: DataFrame, toxic: int, clean: int) -> list[str]:
-    """Features that mark words as toxic, by the rule of ``fit_tagger`` over all rows of ``doc``, ``label`` and ``text``.
+def _held_features(passages: DataFrame) -> DataFrame:
+    """The features of each document of a class (``doc``, ``feature``).
 
-    ``toxic`` and ``clean`` are the numbers of rows with these labels.
+    Words next to the same word come from copied passages, which count once: for the document of lowest hash.
     """
-    # Words next to the same word come from copied passages, which count once for each class.
-    once = _passages(labelled).groupBy(F.xxhash64("near", "word").alias("pair"), "label", "word").agg(F.min("doc").alias("doc"))
-    held = stored(
-        once.groupBy("doc", "label").agg(F.collect_set("word").alias("words"))
-        .select("doc", "label", F.array_distinct(F.flatten(F.transform("words", lambda word: F.array(
-            F.concat(F.lit("="), word), *[F.when(F.length(word) > n, F.substring(word, 1, n)) for n in PREFIXES]
-        )))).alias("features")), "toxic-features",
+    once = passages.groupBy(F.xxhash64("near", "word").alias("pair"), "word").agg(F.min("doc").alias("doc"))
+    spelled = F.array(
+        F.concat(F.lit("="), "word"), *[F.when(F.length("word") > n, F.substring("word", 1, n)) for n in PREFIXES]
+    )
+    return (
+        once.select("doc", "word").distinct().select("doc", F.explode(spelled).alias("feature"))
+        .filter("feature is not null").distinct()
     )
-    each = held.select("doc", "label", F.explode("features").alias("feature")).filter("feature is not null")
-    counts = stored(each.groupBy("feature").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")), "toxic-counts")
+
+
+def find_marks(texts: DataFrame, labelled: DataFrame, toxic: int, clean: int) -> list[str]:
+    """Features that mark words as toxic, by the rule of ``fit_tagger`` over all labelled documents.
+
+    ``texts`` holds ``doc`` and ``text`` of all documents and ``labelled`` the small table of ``doc`` and ``label``;
+    ``toxic`` and ``clean`` are the numbers of its rows with these labels.
+
+    Only toxic texts are searched for features. Most of these are common words, which the clean texts of lowest hash,
+    twice as many as the toxic ones, already prove harmless. The rest are counted in all clean texts.
+    """
+    spark = texts.sparkSession
+    share_of_clean = min(1.0, 2 * toxic / clean)
+    first = F.col("doc") < int(-(2**63) + share_of_clean * (2**64 - 2**12))
+    asked = stored(labelled.filter((F.col("label") == 1) | first), "toxic-asked")
+    # A bounded set of hash slots keeps most other texts out of the join with the documents asked for.
+    slot = F.pmod("doc", F.lit(_SLOTS)).cast("int")
+    near = texts.withColumn("slot", slot).join(F.broadcast(asked.select(slot.alias("slot")).distinct()), "slot", "left_semi")
+    some = stored(near.drop("slot").join(asked, "doc").dropDuplicates(["doc"]), "toxic-texts", "zstd")
+    held = stored(_held_features(_passages(some.filter("label = 1"))), "toxic-features")
+    counts = held.groupBy("feature").agg(F.count("*").alias("toxic"))
     enough = math.log(max(counts.count(), 1)) + CAUTION
-    # Shares only fall while documents are explained, so no other feature can mark later. One document proves nothing.
-    able = counts.filter((F.col("toxic") >= 2) & (F.col("toxic") >= LEAST_SHARE * (F.col("toxic") + F.col("clean"))))
-    left = stored(each.filter("label = 1").join(able.select("feature", "clean"), "feature").select("doc", "feature", "clean"), "toxic-open")
+    seen = _held_features(_passages(some.filter("label = 0"))).groupBy("feature").agg(F.count("*").alias("clean"))
+
+    def able(found: DataFrame, clean_counts: DataFrame) -> DataFrame:
+        """Those of ``found`` that can mark; shares only fall while documents are explained. One document proves nothing."""
+        both = found.join(clean_counts, "feature", "left").withColumn("clean", F.coalesce("clean", F.lit(0)))
+        return both.filter((F.col("toxic") >= 2) & (F.col("toxic") >= LEAST_SHARE * (F.col("toxic") + F.col("clean"))))
+
+    open_ = stored(able(counts, seen).select("feature", "toxic"), "toxic-open")
+    names = pa.array([r["feature"] for r in open_.select("feature").collect()], pa.string())
+    harmless = labelled.filter("label = 0").select("doc")
+    counted = _held_features(_passages(texts, names).join(harmless, "doc", "left_semi"))
+    final = able(open_, counted.groupBy("feature").agg(F.count("*").alias("clean")))
+    left = stored(held.join(final.select("feature", "clean"), "feature"), "toxic-open")
     marks: list[str] = []
     while toxic:
         usual = min(max(toxic / (toxic + clean), 1e-9), 1 - 1e-9)
@@ -279,7 +315,7 @@ def find_marks(labelled: DataFrame, toxic: int, clean: int) -> list[str]:
             break
         marks += new
         # Documents that hold a marked word are explained; the next pass looks at the others.
-        named = left.sparkSession.createDataFrame([(f,) for f in new], "feature string")
+        named = spark.createDataFrame([(f,) for f in new], "feature string")
         explained = stored(left.join(named, "feature", "left_semi").select("doc").distinct(), "toxic-explained")
         toxic -= explained.count()
         left = stored(left.join(explained, "doc", "left_anti"), "toxic-open")
@@ -293,27 +329,34 @@ def train_tagger(
     """Find toxic words in all labelled texts, and fit the field's weights on some of them.
 
     These are at most ``fit_docs`` whole texts of ``fit_chars`` characters in all, half for each label, chosen by hash.
-    Null labels and texts are left out.
+    Null labels and texts are left out, and so are documents that are labelled both toxic and clean.
     """
-    named = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).filter("label in (0, 1)")
-    labelled = (
-        docs.select(F.col(key).alias("key"), F.col(text).alias("text")).filter("text is not null").join(named, "key")
-        .select(F.xxhash64("key", "text").alias("doc"), "label", "text")
+    named = (
+        labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).filter("label in (0, 1)")
+        .groupBy("key").agg(F.min("label").alias("label"), F.max("label").alias("high")).filter("label = high")
     )
-    sizes = stored(labelled.select("doc", "label", F.length("text").alias("size")), "toxic-sizes")
+    texts = docs.filter(F.col(text).isNotNull()).select(
+        F.col(key).alias("key"), F.xxhash64(F.col(key), F.col(text)).alias("doc"), F.col(text).alias("text")
+    )
+    # Only hashes and lengths meet the labels, so texts stay where they are.
+    sizes = texts.select("key", "doc", F.length("text").alias("size")).join(named, "key")
+    sizes = stored(sizes.select("doc", "label", "size").dropDuplicates(["doc"]), "toxic-sizes")
     count = {r["label"]: r["count"] for r in sizes.groupBy("label").count().collect()}
-    chosen = []
+    chosen = {}
     for value in count:
         room = fit_chars // 2
         for r in sizes.filter(F.col("label") == value).orderBy("doc").limit(fit_docs // 2).collect():
             if r["size"] <= room:
                 room -= r["size"]
-                chosen.append((r["doc"],))
-    some = docs.sparkSession.createDataFrame(chosen, "doc long").distinct()
-    rows = labelled.join(F.broadcast(some), "doc").dropDuplicates(["doc", "label"]).orderBy("doc", "label").collect()
+                chosen[r["doc"]] = value
+    texts = texts.select("doc", "text")
+    some = docs.sparkSession.createDataFrame([(d,) for d in chosen], "doc long")
+    rows = texts.join(F.broadcast(some), "doc").dropDuplicates(["doc"]).orderBy("doc").collect()
     toxic, clean = count.get(1, 0), count.get(0, 0)
-    marks = pa.array(find_marks(labelled, toxic, clean) if toxic and clean else [], pa.string())
-    return fit_tagger([r["text"] for r in rows], [r["label"] for r in rows], marked=marks, usual_share=toxic / max(toxic + clean, 1))
+    marks = pa.array(find_marks(texts, sizes.select("doc", "label"), toxic, clean) if toxic and clean else [], pa.string())
+    return fit_tagger(
+        [r["text"] for r in rows], [chosen[r["doc"]] for r in rows], marked=marks, usual_share=toxic / max(toxic + clean, 1)
+    )
 
 
 def score_toxicity(docs: DataFrame, model: ToxicTagger, text: str = "text") -> DataFrame:

@@ -19,6 +19,7 @@ from itemtrail.llm import (
     quality,
     sharding,
     simhash,
+    token_counts,
     topk,
     toxicity,
     warc,
@@ -29,6 +30,8 @@ from itemtrail.session import output_dir, read_table
 SHARDS = 8
 #: Time given to archive records, so that reruns write the same bytes.
 ARCHIVE_DATE = "2024-01-01T00:00:00Z"
+#: Tokens that a training window has room for.
+TOKEN_LIMIT = 1024
 
 
 def id_fold(folds: int, key: str = "doc_id") -> Column:
@@ -36,9 +39,9 @@ def id_fold(folds: int, key: str = "doc_id") -> Column:
     return F.crc32(F.col(key).cast("string")) % folds
 
 
-def tokenizer_path() -> str:
-    """The word tokenizer in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,3 +130,14 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.resolve_revisits(stored(heads, "archive-heads")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document, and how many of its characters a window of ``TOKEN_LIMIT`` tokens has room for."""
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text"
+    )
+    counted = token_counts.prefix_counts(docs, tokenizer_path("byte_bpe_50k.json"))
+    return token_counts.longest_within(counted, TOKEN_LIMIT).select(
+        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"), "fit_chars"
+    )

@@ -20,6 +20,7 @@ from itemtrail.llm import (
     sharding,
     simhash,
     token_counts,
+    token_links,
     topk,
     toxicity,
     warc,
@@ -141,3 +142,13 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.longest_within(counted, TOKEN_LIMIT).select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"), "fit_chars"
     )
+
+
+def document_token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers cut every document, and how common the pairs of tokens are that they link in it."""
+    linked = token_links.link_tokens(
+        read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    )
+    return linked.document_scores().select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

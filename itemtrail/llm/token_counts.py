@@ -32,14 +32,16 @@ def _cuts(letter: str, number: str, space: str) -> str:
     )
 
 
-_WORDS = regex.compile(_cuts(r"\p{L}", r"\p{N}", r"\p{White_Space}"))
+WORD_CUTS = _cuts(r"\p{L}", r"\p{N}", r"\p{White_Space}")
+_WORDS = regex.compile(WORD_CUTS)
 #: Up to U+024F, and in general punctuation, the classes are short enough to name, which is faster.
 _PLAIN = re.compile("[\0-\u024f\u2000-\u206f]*")
 _PLAIN_WORDS = re.compile(_cuts(
     "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f", "0-9\xb2\xb3\xb9\xbc-\xbe",
     "\t-\r \x85\xa0\u2000-\u200a\u2028\u2029\u202f\u205f",
 ))
-_BLANK = "\\t-\\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: The white space of Unicode, as the inside of a character class.
+BLANKS = "\\t-\\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LATE = ("'re", "'ve", "'ll")
 _TOGETHER = 8 << 20
 _KEPT_WORDS = 50_000
@@ -231,7 +233,7 @@ class PrefixCounter:
         # White space before a word is cut before its last character, but is one word where the prefix ends with it.
         blank, opens = (
             pc.match_substring_regex(coded.dictionary, form).to_numpy(zero_copy_only=False)
-            for form in (f"^[{_BLANK}]+$", f"^[{_BLANK}]")
+            for form in (f"^[{BLANKS}]+$", f"^[{BLANKS}]")
         )
         joined = blank[code[:-1]] & opens[code[1:]]
         joined[ends[1:-1][(ends[1:-1] > 0) & (ends[1:-1] < len(code))] - 1] = False

@@ -43,11 +43,12 @@ _PLAIN_WORDS = re.compile(_cuts(
 #: The white space of Unicode, as the inside of a character class.
 BLANKS = "\\t-\\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LATE = ("'re", "'ve", "'ll")
-_TOGETHER = 8 << 20
+#: Bytes of text counted at once; arrays of more come fresh from the system each time, which is slow.
+_TOGETHER = 1 << 20
 _KEPT_WORDS = 50_000
 #: Words of at most this many bytes are counted side by side, and tokens of at most 8 bytes are found by number there.
 _SHORT = 48
-_SLOTS = 20
+_SLOTS = 22
 
 
 def byte_letters() -> dict[str, int]:
@@ -296,8 +297,7 @@ def _from_steps(counted: DataFrame, name: str, answer: Callable) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             steps = (np.frombuffer(s.as_buffer(), "<i2") for s in batch.column(column))
-            counts = (np.append(0, np.cumsum(s, dtype=np.int64)) for s in steps)
-            found = pa.array([answer(c, i, batch) for i, c in enumerate(counts)], pa.int64())
+            found = pa.array([answer(s, i, batch) for i, s in enumerate(steps)], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, name])
 
     return counted.mapInArrow(scan, with_columns(counted, **{name: "long"}))
@@ -305,14 +305,21 @@ def _from_steps(counted: DataFrame, name: str, answer: Callable) -> DataFrame:
 
 def longest_within(counted: DataFrame, budget: int, name: str = "fit_chars") -> DataFrame:
     """``counted``, from ``prefix_counts``, with the characters of each text's longest prefix of at most ``budget`` tokens."""
-    return _from_steps(counted, name, lambda counts, i, batch: int(np.flatnonzero(counts <= budget)[-1]))
+
+    def answer(steps: np.ndarray, i: int, batch: pa.RecordBatch) -> int:
+        if steps.sum(dtype=np.int64) <= budget:
+            return len(steps)
+        return int(np.flatnonzero(np.append(0, np.cumsum(steps, dtype=np.int32)) <= budget)[-1])
+
+    return _from_steps(counted, name, answer)
 
 
 def tokens_before(counted: DataFrame, chars: str, name: str = "tokens_before") -> DataFrame:
     """``counted``, from ``prefix_counts``, with the tokens of each text's first ``chars`` characters (a column; null gives null)."""
+    place = counted.drop(name).columns.index(chars)
 
-    def answer(counts: np.ndarray, i: int, batch: pa.RecordBatch) -> int | None:
-        at = batch.column(chars)[i].as_py()
-        return None if at is None else int(counts[min(max(at, 0), len(counts) - 1)])
+    def answer(steps: np.ndarray, i: int, batch: pa.RecordBatch) -> int | None:
+        at = batch.column(place)[i].as_py()
+        return None if at is None else int(steps[: max(at, 0)].sum(dtype=np.int64))
 
     return _from_steps(counted, name, answer)

@@ -15,7 +15,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +29,12 @@ from pyspark.sql.types import StructType
 from itemtrail.llm.storage import stored, text_slices
 from itemtrail.llm.token_counts import BLANKS, WORD_CUTS, byte_letters
 
-#: Bytes of text and documents in a chunk, and segments encoded in one string.
+#: Bytes of text and documents in a chunk, segments aligned, counted and joined to one string at once.
+#: Larger slices are slower, as their arrays come fresh from the system each time.
 _CHUNK_BYTES = 8 << 20
 _CHUNK_DOCS = 1 << 15
+_ALIGNED = 30_000
+_SLICE = 1 << 17
 _JOINED = 2000
 #: White space with the word after it; both tokenizers cut before white space that follows anything else.
 _SEGMENTS = re.compile(f"[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+")
@@ -65,6 +68,13 @@ class Segments:
     times: np.ndarray
     bounds: np.ndarray
 
+    @staticmethod
+    def joined(parts: list[Segments]) -> Segments:
+        values = {f.name: [getattr(p, f.name) for p in parts] for f in fields(Segments)}
+        ends = np.cumsum([0, *(len(p.pairs) for p in parts)])
+        values["bounds"] = [*(b[:-1] + e for b, e in zip(values["bounds"], ends)), ends[-1:]]
+        return Segments(**{n: pa.concat_arrays(v) if n == "names" else np.concatenate(v) for n, v in values.items()})
+
 
 class Aligner:
     """Aligns a byte-level ``tokenizers`` file, given as its JSON text, with a ``sentencepiece`` model, given as its bytes."""
@@ -219,16 +229,12 @@ def unpack_bitmaps(docs: pa.Array, planes: pa.Array, size: np.ndarray) -> tuple[
     return at, times
 
 
-def _chunk(aligner: Aligner, texts: list[str | None]) -> tuple[list[pa.Array], list[pa.Array]]:
-    """The columns of documents and of postings of one chunk."""
-    words, held = [], np.zeros(len(texts), np.int64)
-    for i, text in enumerate(texts):
-        found = _SEGMENTS.findall(" " + text) if text else []
-        held[i] = len(found)
-        words += found
-    coded = pa.array(words, pa.string()).dictionary_encode()
-    known, code = aligner.align(coded.dictionary.to_pylist()), coded.indices.to_numpy().astype(np.int64)
-    doc = np.repeat(np.arange(len(texts)), held)
+def _linked(known: Segments, code: np.ndarray, held: np.ndarray) -> tuple[list[pa.Array], np.ndarray, np.ndarray, np.ndarray]:
+    """The columns of documents, and their linked pairs: which, in which document, and how often.
+
+    ``code`` names the segments of all documents, ``held`` for each.
+    """
+    doc = np.repeat(np.arange(len(held)), held)
     spelled = held > 0
     spelled[doc[~known.good[code]]] = False
     kept = spelled[doc]
@@ -237,7 +243,7 @@ def _chunk(aligner: Aligner, texts: list[str | None]) -> tuple[list[pa.Array], l
     named = _joined(known.names.take(pa.array(code)), np.append(0, np.cumsum(held)), ";")
     digests = [hashlib.sha256(n.as_buffer()).hexdigest() if s else "" for n, s in zip(named, spelled.tolist())]
     totals = [
-        pa.array(np.bincount(doc, values[code], len(texts)).astype(np.int64))
+        pa.array(np.bincount(doc, values[code], len(held)).astype(np.int64))
         for values in (known.n_a, known.n_b, known.n_groups, known.n_links)
     ]
     # Segments of a document, then pairs of ids in a document, each once with its number.
@@ -245,20 +251,46 @@ def _chunk(aligner: Aligner, texts: list[str | None]) -> tuple[list[pa.Array], l
     doc, code = np.divmod(seen, max(len(known.good), 1))
     size = np.diff(known.bounds)[code]
     links = _spread(known.bounds[:-1][code], size)
-    pairs, which = np.unique(known.pairs, return_inverse=True)
-    key = which[links] * len(texts) + np.repeat(doc, size)
+    key = known.pairs[links] * len(held) + np.repeat(doc, size)
     times = np.repeat(times, size) * known.times[links]
     order = np.argsort(key, kind="stable")
     key, times = key[order], times[order]
     first = np.flatnonzero(np.diff(key, prepend=-1))
+    pair, at = np.divmod(key[first], max(len(held), 1))
     times = np.add.reduceat(times, first) if len(first) else times
-    pair, at = np.divmod(key[first], max(len(texts), 1))
+    return [*totals, pa.array(digests, pa.string())], pair, at, times
+
+
+def _chunk(aligner: Aligner, batch: pa.RecordBatch, column: int) -> tuple[list[pa.Array], list[pa.Array]]:
+    """The columns of documents and of postings of one chunk."""
+    words, held = [], np.zeros(len(batch), np.int64)
+    for i, text in enumerate(batch.column(column).to_pylist()):
+        found = _SEGMENTS.findall(" " + text) if text else []
+        held[i] = len(found)
+        words += found
+    coded = pa.array(words, pa.string()).dictionary_encode()
+    del words
+    distinct, code = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+    known = Segments.joined([aligner.align(distinct[i : i + _ALIGNED]) for i in range(0, max(len(distinct), 1), _ALIGNED)])
+    names, known.pairs = np.unique(known.pairs, return_inverse=True)
+    ends = np.append(0, np.cumsum(held))
+    columns, links, done = [], [], 0
+    while done < len(batch):
+        stop = max(done + 1, int(np.searchsorted(ends, ends[done] + _SLICE, "right")) - 1)
+        found, *linked = _linked(known, code[ends[done] : ends[stop]].astype(np.int64), held[done:stop])
+        linked[1] += done
+        columns.append(found)
+        links.append(linked)
+        done = stop
+    pair, at, times = map(np.concatenate, zip(*links))
+    order = np.argsort(pair, kind="stable")  # texts stay in order
+    pair, at, times = pair[order], at[order], times[order]
     start = np.flatnonzero(np.diff(pair, prepend=-1))
     bounds = np.append(start, len(pair))
-    a, b = np.divmod(pairs[pair[start]], len(aligner.piece_size))
-    docs, planes = pack_bitmaps(at, times, bounds, len(texts))
+    a, b = np.divmod(names[pair[start]], len(aligner.piece_size))
+    docs, planes = pack_bitmaps(at, times, bounds, len(batch))
     total = np.add.reduceat(times, start) if len(start) else times
-    return [*totals, pa.array(digests, pa.string())], [
+    return list(map(pa.concat_arrays, zip(*columns))), [
         pa.array(a, pa.int32()), pa.array(b, pa.int32()), pa.array(np.diff(bounds), pa.int32()), pa.array(total, pa.int64()), docs, planes
     ]
 
@@ -322,18 +354,18 @@ def link_tokens(docs: DataFrame, tokenizer_path: str, piece_path: str, key: str
         for whole in batches:
             for start in range(0, whole.num_rows, _CHUNK_DOCS):
                 for batch in text_slices(whole.slice(start, _CHUNK_DOCS), 1, _CHUNK_BYTES):
-                    found, links = _chunk(aligner, batch.column(1).to_pylist())
+                    found, links = _chunk(aligner, batch, 1)
                     rows = [pa.array(np.arange(len(batch)), pa.int32()), batch.column(0), *found]
                     for size, columns in ((len(batch), [*rows, *([None] * 6)]), (len(links[0]), [*([None] * 7), *links])):
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(np.full(size, chunk)), *(
-                                pa.nulls(size, field.type) if column is None else column for field, column in zip(fields, columns)
-                            )], schema=pa.schema([("chunk", pa.int64()), *fields]),
+                                pa.nulls(size, field.type) if column is None else column for field, column in zip(layout, columns)
+                            )], schema=pa.schema([("chunk", pa.int64()), *layout]),
                         )
                     chunk += 1
 
     schema = StructType.fromDDL(f"chunk long, at int, key {docs.schema[key].dataType.simpleString()}, {_DOCUMENTS}, {_POSTINGS}")
-    fields = list(to_arrow_schema(schema))[1:]
+    layout = list(to_arrow_schema(schema))[1:]
     both = stored(docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(scan, schema), "token-links", "zstd")
     parts = [[c.split()[0] for c in part.split(", ")] for part in (_DOCUMENTS, _POSTINGS)]
     return TokenLinks(

@@ -1,12 +1,15 @@
 """Answer recommendation lookups as they arrive, against stored neighbour lists.
 
-Requests are typed as they arrive; unreadable ones are quarantined with their
-body. Each batch's request ids are stored in buckets by hash, and a new batch
-reads the buckets of its own ids to leave out what was answered before. So a
-request is answered once however late it or its retry arrives. Valid requests are joined with the static lists table and each
-micro-batch's answers are written to a folder named after its batch id,
-overwriting a half-written earlier attempt: a restart from the checkpoint
-never answers a request twice.
+Requests are typed as they arrive. The ids that were answered before are kept in
+the stream's state store, keyed by id, so a request is answered once however
+late it or its retry arrives, also after a restart from the checkpoint. Only
+readable requests count as answered: one that is sent again after an unreadable
+first try gets its answer. Unreadable ones are quarantined with their body, once
+for each id. Each micro-batch's answers are written to a folder named after its
+batch id, overwriting a half-written earlier attempt.
+
+The state grows with the number of ids. On a cluster, keep it on disk by setting
+``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider.
 """
 
 from __future__ import annotations
@@ -17,33 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemtrail.operators.recommend import recommend
-from itemtrail.session import path_exists, settled
+from itemtrail.session import path_exists
 from itemtrail.sources.requests import stage_lookup_requests
 
 
-#: Buckets of stored request ids.
-SEEN_BUCKETS = 64
-
-
-def _unseen(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
-    """One row for each request id of ``batch`` that no earlier batch held; the ids are added to ``seen``."""
-    spark = batch.sparkSession
-    bucket = F.pmod(F.xxhash64("request_id"), F.lit(SEEN_BUCKETS)).cast("int")
-    rows = settled(batch.dropDuplicates(["request_id"]).withColumn("bucket", bucket))
-    if path_exists(spark, seen):
-        own = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
-        earlier = (
-            spark.read.schema("request_id bigint, batch bigint, bucket int").parquet(seen)
-            .where((F.col("batch") < batch_id) & F.col("bucket").isin(own))
-            .select("request_id", "bucket")
-        )
-        rows = settled(rows.join(earlier, ["request_id", "bucket"], "left_anti"))
-    rows.select("request_id", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
-        os.path.join(seen, f"batch={batch_id}")
-    )
-    return rows
-
-
 def stream_lookup_responses(
     spark: SparkSession,
     requests: DataFrame,
@@ -58,20 +38,20 @@ def stream_lookup_responses(
     ``out``. With ``wait`` runs until the available input is consumed and
     returns the answers written so far.
     """
-    staged = stage_lookup_requests(requests)
+    staged = stage_lookup_requests(requests).withColumn("readable", F.col("reason").isNull())
+    first = staged.dropDuplicates(["request_id", "readable"])
 
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = _unseen(batch, batch_id, os.path.join(out, "seen"))
-        valid = batch.where(F.col("reason").isNull()).select("request_id", "item", "k")
+        valid = batch.where("readable").select("request_id", "item", "k")
         recommend(valid, lists).write.mode("overwrite").parquet(
             os.path.join(out, "responses", f"batch={batch_id}")
         )
-        batch.where(F.col("reason").isNotNull()).select("request_id", "body", "reason").write.mode(
+        batch.where("not readable").select("request_id", "body", "reason").write.mode(
             "overwrite"
         ).parquet(os.path.join(out, "quarantine", f"batch={batch_id}"))
 
     query = (
-        staged.writeStream.foreachBatch(answer_batch)
+        first.writeStream.foreachBatch(answer_batch)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()

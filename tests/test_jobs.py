@@ -71,6 +71,15 @@ def test_late_requests_are_answered_once(spark):
     assert arrive((1, "2002-01-01T10:00", body), (1, "2002-01-01T10:00", body)) == [(1, ["2"])]
     # Two hours older than the newest request, and a retry.
     assert arrive((2, "2002-01-01T08:00", body), (1, "2002-01-01T10:00", body)) == [(1, ["2"]), (2, ["2"])]
+    # Made-up requests that are cut off at first, in an earlier batch and in the same one, and then sent again.
+    answered = [(1, ["2"]), (2, ["2"])]
+    assert arrive((3, "2002-01-01T11:00", body[:9])) == answered
+    sent_again = [(3, "2002-01-01T11:01", body), (4, "2002-01-01T11:00", body[:9]), (4, "2002-01-01T11:01", body)]
+    answered += [(3, ["2"]), (4, ["2"])]
+    assert arrive(*sent_again) == answered
+    assert arrive(*sent_again, (3, "2002-01-01T11:00", body[:9])) == answered
+    bad = spark.read.parquet(os.path.join(work, "out", "quarantine"))
+    assert sorted(r["request_id"] for r in bad.collect()) == [3, 4]
 
 
 def test_unknown_items_are_answered_with_null(spark):

@@ -7,12 +7,12 @@ rather than a hot shuffle partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemtrail.config import MAX_GAP_SECONDS
 from itemtrail.operators.interactions import previous_interaction, valid_transitions
-from itemtrail.operators.ordered import dense_index, prefix_sums
+from itemtrail.operators.ordered import SLOT, dense_index, in_slots
 
 EDGE_COLUMNS = ["src", "dst", "weight"]
 
@@ -108,30 +108,49 @@ def walkable_items(sources: DataFrame, edges: DataFrame, min_in_weight: int = 3)
     return dense_index(pool, ["iid"]).select("iid", "ordinal")
 
 
-def transition_probabilities(kept: DataFrame) -> DataFrame:
+def transition_probabilities(
+    kept: DataFrame, num_partitions: int | None = None, **cutting: float
+) -> DataFrame:
     """Per-source next-item probabilities with integer cumulative bounds.
 
     Edges of a source are ordered by ``dst``; ``[cum_lo, cum_hi)`` tile
-    ``[0, total)``. The bounds come from one global prefix sum over
-    ``(src, dst)``, so a source with a huge out-degree is split across tasks
-    instead of filling one window partition.
+    ``[0, total)``. A source with a huge out-degree is cut into slots that
+    different tasks sum up (``cutting`` goes to ``in_slots``); each slot then
+    starts where the slots before it end.
     """
-    ranked = prefix_sums(kept.select(*EDGE_COLUMNS), ["src", "dst"], ["weight"], prefix="_g_")
-    per_src = ranked.groupBy("src").agg(
-        F.min("_g_weight").alias("_start"),
-        F.sum("weight").cast("bigint").alias("total"),
-        F.count(F.lit(1)).alias("out_degree"),
+    slots = in_slots(kept.select(*EDGE_COLUMNS), "src", ["dst"], num_partitions, **cutting)
+    whole, sofar = slots.window(), slots.window().orderBy("dst").rowsBetween(Window.unboundedPreceding, -1)
+    sums = F.struct(F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("edges"))
+    rows = slots.rows.select(
+        *EDGE_COLUMNS,
+        SLOT,
+        F.coalesce(F.sum("weight").over(sofar), F.lit(0)).alias("cum_lo"),
+        F.sum("weight").over(whole).alias("total"),
+        F.count(F.lit(1)).over(whole).alias("out_degree"),
+    )
+    of_source = Window.partitionBy("src")
+    earlier = of_source.orderBy(SLOT).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slots.before(
+        sums,
+        F.struct(
+            F.coalesce(F.sum("_found.weight").over(earlier), F.lit(0)).alias("start"),
+            F.sum("_found.weight").over(of_source).alias("total"),
+            F.sum("_found.edges").over(of_source).alias("out_degree"),
+        ),
     )
-    joined = ranked.join(per_src, "src")
-    cum_lo = (F.col("_g_weight") - F.col("_start")).cast("bigint")
-    return joined.select(
-        "src",
-        "dst",
-        "weight",
+    if offsets is not None:
+        rows = rows.join(F.broadcast(offsets), ["src", SLOT], "left").select(
+            *EDGE_COLUMNS,
+            (F.col("cum_lo") + F.coalesce("_before.start", F.lit(0))).alias("cum_lo"),
+            F.coalesce("_before.total", "total").alias("total"),
+            F.coalesce("_before.out_degree", "out_degree").alias("out_degree"),
+        )
+    return rows.select(
+        *EDGE_COLUMNS,
         F.try_divide(F.col("weight"), F.col("total")).alias("prob"),
-        cum_lo.alias("cum_lo"),
-        (cum_lo + F.col("weight")).cast("bigint").alias("cum_hi"),
-        "total",
+        F.col("cum_lo").cast("bigint").alias("cum_lo"),
+        (F.col("cum_lo") + F.col("weight")).cast("bigint").alias("cum_hi"),
+        F.col("total").cast("bigint").alias("total"),
         "out_degree",
     )
 

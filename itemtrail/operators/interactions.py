@@ -95,11 +95,14 @@ def normalize_interactions(
     )
 
 
-def previous_interaction(interactions: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def previous_interaction(
+    interactions: DataFrame, num_partitions: int | None = None, **cutting: float
+) -> DataFrame:
     """Each interaction with the same user's previous item and time.
 
     Rows with a null user, item or time are removed first. The result carries
     ``uid, iid, ts, prev_iid, prev_ts`` (and ``seq`` when the input has it).
+    ``cutting`` says when a user's rows are spread over tasks (see ``in_slots``).
     """
     has_seq = "seq" in interactions.columns
     cols = ["uid", "iid", "ts"] + (["seq"] if has_seq else [])
@@ -108,7 +111,7 @@ def previous_interaction(interactions: DataFrame, num_partitions: int | None = N
     )
     order = ["ts", "seq", "iid"] if has_seq else ["ts", "iid"]
     return previous_rows(
-        clean, "uid", order, ["iid", "ts"], prefix="prev_", num_partitions=num_partitions
+        clean, "uid", order, ["iid", "ts"], prefix="prev_", num_partitions=num_partitions, **cutting
     )
 
 

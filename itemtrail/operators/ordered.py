@@ -1,33 +1,38 @@
-"""Skew-proof scans in a total order: previous row per key, and prefix sums.
+"""Skew-proof scans in order: previous row and running sums per key, and prefix sums of a whole table.
 
 A window such as ``lag(...).over(Window.partitionBy(uid).orderBy(ts))`` sends
 every row of one user to one task; a single very active user then stalls the
-whole job. These helpers instead range-partition the rows on the full sort key
-(``key, order...``), so one key's rows may be spread over many tasks, and scan
-each partition in order with Arrow batches. What a partition's first row needs
-from earlier partitions comes from a table with one row per partition, which is
-bounded by the partition count and therefore safe to broadcast.
-
-The range-partitioned rows are read twice (by the scan and by the per-partition
-boundary table) and both reads must see the same partitions. Range boundaries
-come from sampling, so two separately planned exchanges could split the rows
-differently; the partitioned, sorted rows are therefore written to the shared
-checkpoint folder once and both reads use that copy. It belongs to one call, so
-a later call sees rows that were added since.
+whole job. ``in_slots`` finds such keys from a sample and cuts their rows at
+fixed places of the order, kept as literals. Windows then run over (key, slot),
+and what a slot needs from the slots before it comes from a table with one row
+per slot of a cut key. Keys are cut into a few slots per task at most, so this
+table is safe to broadcast. As the cuts are literals, every read of the rows
+puts them into the same slots, and nothing has to be stored.
+
+Prefix sums over a whole table range-partition it and read the partitions twice:
+for the sums within them, and for the totals of those before. Range boundaries
+come from sampling anew, so the partitioned rows are written to the shared
+checkpoint folder once and both reads use that copy.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from itemtrail.session import settled
 
 PID = "_pid"
-FIRST = "_first"
+SLOT = "_slot"
+#: Rows of one key that a task takes before they are cut, the sampled share of rows, and sampled rows per cut.
+ROWS_PER_TASK = 10_000
+SAMPLE = 0.01
+_PER_CUT = 50
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
@@ -46,41 +51,60 @@ def _ranged(df: DataFrame, sort_cols: list[str], num_partitions: int | None) ->
     return settled(ranged)
 
 
-def _shift_fn(key: str, carry: list[str], prefix: str):
-    def shift(batches):
-        last_key = None
-        last_vals: dict[str, object] = {}
-        seen = False
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            keys = batch.column(key)
-            prev_key = pa.concat_arrays(
-                [pa.array([last_key], type=keys.type), keys.slice(0, n - 1)]
-            )
-            same = pc.fill_null(pc.equal(keys, prev_key), False)
-            cols = list(batch.columns)
-            names = list(batch.schema.names)
-            for c in carry:
-                arr = batch.column(c)
-                shifted = pa.concat_arrays(
-                    [pa.array([last_vals.get(c)], type=arr.type), arr.slice(0, n - 1)]
-                )
-                cols.append(pc.if_else(same, shifted, pa.nulls(n, type=arr.type)))
-                names.append(prefix + c)
-            first = [False] * n
-            if not seen:
-                first[0] = True
-            cols.append(pa.array(first, type=pa.bool_()))
-            names.append(FIRST)
-            seen = True
-            last_key = keys[n - 1].as_py()
-            for c in carry:
-                last_vals[c] = batch.column(c)[n - 1].as_py()
-            yield pa.RecordBatch.from_arrays(cols, names=names)
+@dataclass
+class Slots:
+    """``rows`` with a column ``SLOT``; it is 0 except for rows of the ``cut`` keys, a list that is short."""
+
+    rows: DataFrame
+    key: str
+    cut: list
+
+    def window(self) -> Window:
+        return Window.partitionBy(self.key, SLOT)
+
+    def before(self, found: Column, upto: Column) -> DataFrame | None:
+        """Per slot of a cut key, ``found`` aggregated by slot and then ``upto`` over ``_found`` of the key's slots in order."""
+        if not self.cut:
+            return None
+        per_slot = self.rows.where(F.col(self.key).isin(self.cut)).groupBy(self.key, SLOT).agg(found.alias("_found"))
+        return per_slot.select(self.key, SLOT, upto.alias("_before"))
 
-    return shift
+
+def in_slots(
+    df: DataFrame, key: str, order: list[str], num_partitions: int | None = None,
+    rows_per_task: int = ROWS_PER_TASK, sample: float = SAMPLE,
+) -> Slots:
+    """Cut the keys that hold more rows than an even share of ``num_partitions`` tasks, and more than ``rows_per_task``.
+
+    The rows of such a key are cut in ``order`` at places taken from a sample. Rows must have a non-null ``key``.
+    """
+    n = _partitions(df, num_partitions)
+    seen = Observation()
+    most = (
+        df.select(key).sample(sample, seed=1).observe(seen, F.count(F.lit(1)).alias("rows"))
+        .groupBy(key).count().orderBy(F.desc("count"), key).limit(n).collect()
+    )
+    total = seen.get["rows"] if most else 0
+    pieces = {
+        r[key]: min(-(-r["count"] * 2 * n // total), int(r["count"] / sample / rows_per_task) + 1)
+        for r in most if r["count"] * n > total and r["count"] > rows_per_task * sample
+    }
+    if not pieces:
+        return Slots(df.withColumn(SLOT, F.lit(0)), key, [])
+    rows = sum(r["count"] for r in most if r[key] in pieces) / sample
+    share = min(1.0, _PER_CUT * sum(pieces.values()) / rows)
+    place = F.struct(*order)
+    some = df.where(F.col(key).isin(list(pieces))).sample(share, seed=2).select(key, place.alias("place"))
+    sorted_places = some.groupBy(key).agg(F.array_sort(F.collect_list("place")).alias("places")).select(
+        key, "places", F.create_map(*[F.lit(x) for item in pieces.items() for x in item])[F.col(key)].alias("pieces")
+    )
+    step = F.size("places") / F.col("pieces")
+    cuts = sorted_places.where("pieces > 1").select(
+        key, F.transform(F.sequence(F.lit(1), F.col("pieces") - 1), lambda i: F.get("places", F.floor(i * step).cast("int"))).alias("_cuts")
+    ).collect()
+    table = df.sparkSession.createDataFrame(cuts, df.select(key, F.array(place).alias("_cuts")).schema)
+    slot = F.when(F.col("_cuts").isNull(), 0).otherwise(F.size(F.filter("_cuts", lambda cut: cut <= place)))
+    return Slots(df.join(F.broadcast(table), key, "left").withColumn(SLOT, slot).drop("_cuts"), key, list(pieces))
 
 
 def previous_rows(
@@ -90,6 +114,7 @@ def previous_rows(
     carry: list[str],
     prefix: str = "prev_",
     num_partitions: int | None = None,
+    **cutting: float,
 ) -> DataFrame:
     """Attach to each row the ``carry`` columns of the row just before it.
 
@@ -97,38 +122,20 @@ def previous_rows(
     first row of a key gets nulls. Rows must have non-null ``key``. The result
     is well defined when rows that tie on ``key`` and ``order`` agree on
     ``carry`` (for example when every carry column is also an order column).
+    ``cutting`` goes to ``in_slots``.
     """
-    sort_cols = [key] + list(order)
-    ranged = _ranged(df, sort_cols, num_partitions)
-    fields = list(ranged.schema.fields)
-    by_name = {f.name: f for f in fields}
-    out_schema = T.StructType(
-        fields
-        + [T.StructField(prefix + c, by_name[c].dataType, True) for c in carry]
-        + [T.StructField(FIRST, T.BooleanType(), False)]
+    slots = in_slots(df, key, order, num_partitions, **cutting)
+    columns = [F.col(c) for c in df.columns]
+    carried = F.struct(*carry)
+    rows = slots.rows.withColumn("_previous", F.lag(carried).over(slots.window().orderBy(*order)))
+    last = slots.before(
+        F.max(F.struct(F.struct(*order).alias("place"), carried.alias("carried"))),
+        F.lag("_found.carried").over(Window.partitionBy(key).orderBy(SLOT)),
     )
-    shifted = ranged.mapInArrow(_shift_fn(key, carry, prefix), out_schema)
-
-    last = F.max(
-        F.struct(
-            F.col(key).alias("k"),
-            *[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
-            *[F.col(c).alias(f"c{i}") for i, c in enumerate(carry)],
-        )
-    ).alias("_last")
-    bounds = ranged.groupBy(PID).agg(last)
-    boundary = bounds.select(
-        F.col(PID), F.lag("_last").over(Window.orderBy(PID)).alias("_before")
-    )
-    joined = shifted.join(F.broadcast(boundary), PID, "left")
-    from_before = F.col(FIRST) & (F.col("_before.k") == F.col(key))
-    result = joined
-    for i, c in enumerate(carry):
-        result = result.withColumn(
-            prefix + c,
-            F.when(from_before, F.col(f"_before.c{i}")).otherwise(F.col(prefix + c)),
-        )
-    return result.drop(PID, FIRST, "_before")
+    if last is not None:
+        rows = rows.join(F.broadcast(last), [key, SLOT], "left")
+        rows = rows.withColumn("_previous", F.coalesce("_previous", "_before"))
+    return rows.select(*columns, *[F.col("_previous")[c].alias(prefix + c) for c in carry])
 
 
 def _cumsum_fn(values: list[str], prefix: str):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from itemtrail.operators import graph, interactions
+from itemtrail.operators.ordered import in_slots
 from itemtrail.sources.ratings import parse_rating_lines
 
 # each line exercises one boundary of the edge rules.
@@ -62,12 +63,15 @@ def test_empty_input(spark):
 
 
 def test_hot_user_split_over_partitions(spark):
-    # One user holds most rows, so the range partitioning splits it across tasks.
+    # One user holds most rows, so its rows are cut into slots.
     data = [("hot", f"i{i % 7}", i) for i in range(3000)] + [
         (f"u{j}", f"i{j % 5}", j) for j in range(500)
     ]
     rows = spark.createDataFrame(data, "uid string, iid string, ts bigint")
-    prev = interactions.previous_interaction(rows, num_partitions=16)
+    slots = in_slots(rows, "uid", ["ts", "iid"], 16, rows_per_task=100, sample=1.0)
+    sizes = slots.rows.groupBy("uid", "_slot").count().where("uid = 'hot'").collect()
+    assert slots.cut == ["hot"] and len(sizes) > 10 and max(r["count"] for r in sizes) < 500
+    prev = interactions.previous_interaction(rows, num_partitions=16, rows_per_task=100, sample=1.0)
     got = {(r.uid, r.ts): (r.prev_iid, r.prev_ts) for r in prev.collect()}
     by_user: dict[str, list] = {}
     for uid, iid, ts in data:
@@ -142,3 +146,24 @@ def test_adjacency_maps_sum_to_transitions(spark):
     maps = graph.adjacency_maps(edges).collect()
     assert sum(sum(r.counter.values()) for r in maps) == sum(w for _, _, w in F2_EDGES)
     assert {r.iid for r in maps} == {"a", "b", "c", "e", "f"}
+
+
+def test_cut_hub_and_single_second(spark):
+    # A hub with most edges, and a user whose ratings all share one second.
+    edges = [("hub", f"i{j:04d}", 1 + j % 4) for j in range(2000)] + [(f"s{j % 40}", f"i{j:04d}", j % 3) for j in range(400)]
+    table = spark.createDataFrame(edges, "src string, dst string, weight long")
+    cut = graph.transition_probabilities(table, 8, rows_per_task=100, sample=1.0)
+    want, start = {}, {}
+    totals = {s: sum(w for a, _, w in edges if a == s) for s in {e[0] for e in edges}}
+    for src, dst, weight in sorted(edges):
+        low = start.get(src, 0)
+        start[src] = low + weight
+        want[src, dst] = (low, low + weight, totals[src], sum(e[0] == src for e in edges))
+    assert {(r.src, r.dst): (r.cum_lo, r.cum_hi, r.total, r.out_degree) for r in cut.collect()} == want
+    assert sorted(cut.collect()) == sorted(graph.transition_probabilities(table).collect())
+
+    rows = spark.createDataFrame([("u", f"{i:04d}", 7) for i in range(1500)], "uid string, iid string, ts bigint")
+    previous = interactions.previous_interaction(rows, 8, rows_per_task=100, sample=1.0)
+    assert {(r.iid, r.prev_iid) for r in previous.collect()} == {
+        (f"{i:04d}", f"{i - 1:04d}" if i else None) for i in range(1500)
+    }

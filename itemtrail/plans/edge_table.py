@@ -2,14 +2,16 @@
 
 The table lives in one folder:
 
-* ``rows/batch=<id>/`` - the interactions merged so far, one folder per batch;
-* ``edges/v=<n>/``     - version ``n`` of the edge table ``(src, dst, weight)``;
-* ``commits/v=<n>/``   - a one-row record ``(version, batch_id)`` written last.
+* ``rows/bucket=<b>/batch=<id>/`` - the interactions merged so far, in buckets by user;
+* ``edges/bucket=<b>/``           - the edges ``(src, dst, weight)``, in buckets by source item;
+* ``ahead/`` and ``next/``        - the new content of the buckets that the latest merge changes, and that merge's id;
+* ``commits/``                    - the ids of finished merges.
 
-A merge reads the latest committed version, computes the change caused by the
-new rows, and writes version ``n + 1``. Only a version with a commit record
-counts, so a merge that dies half-way leaves the table as it was, and merging a
-batch id that is already committed changes nothing: merges are idempotent.
+A merge reads the buckets of its own users, works out how the edges change, and
+replaces only the buckets of the edges that do. Their new content is complete in
+``ahead`` before the first of them is replaced. A merge that dies half-way is
+therefore finished from there by the next one, and merging a finished batch
+again changes nothing.
 
 The change is local in time. A new row at time ``t`` can only break or create
 transitions between rows within ``max_gap`` of ``t``, so for every user in the
@@ -23,14 +25,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemtrail.config import MAX_GAP_SECONDS
 from itemtrail.operators.graph import edge_counts
-from itemtrail.session import path_exists
+from itemtrail.session import path_exists, settled
 
 ROW_COLUMNS = ["uid", "iid", "ts"]
+_EDGES = "src string, dst string, weight bigint, bucket int"
 
 
 def clean_rows(rows: DataFrame) -> DataFrame:
@@ -74,61 +77,74 @@ def apply_delta(edges: DataFrame, delta: DataFrame) -> DataFrame:
 
 
 class EdgeTable:
-    """A versioned edge table in ``path``; see the module docstring."""
+    """An edge table in ``path``, changed in place; see the module docstring.
 
-    def __init__(self, spark: SparkSession, path: str, max_gap: int = MAX_GAP_SECONDS):
+    ``buckets`` must stay the same for as long as the table lives.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, max_gap: int = MAX_GAP_SECONDS, buckets: int = 64):
         self.spark = spark
         self.path = path
         self.max_gap = max_gap
+        self.buckets = buckets
 
-    def _commits(self) -> list:
-        where = os.path.join(self.path, "commits")
+    def _read(self, name: str, schema: str) -> DataFrame:
+        where = os.path.join(self.path, name)
         if not path_exists(self.spark, where):
-            return []
-        return self.spark.read.parquet(where).select("version", "batch_id").collect()
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(where)
+
+    def _replace(self, name: str, rows: DataFrame, by: list[str]) -> None:
+        """Write ``rows`` over the partitions ``by`` that they belong to, and over no others."""
+        where = os.path.join(self.path, name)
+        rows.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(where)
 
-    def version(self) -> int | None:
-        commits = self._commits()
-        return max(c["version"] for c in commits) if commits else None
+    def _bucket(self, column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(self.buckets)).cast("int").alias("bucket")
 
-    def committed(self, batch_id: str) -> bool:
-        return any(c["batch_id"] == batch_id for c in self._commits())
+    def committed(self) -> DataFrame:
+        """The ids of the finished merges (``batch``)."""
+        return self._read("commits", "batch string")
 
     def edges(self) -> DataFrame:
-        v = self.version()
-        if v is None:
-            return self.spark.createDataFrame([], "src string, dst string, weight bigint")
-        return self.spark.read.parquet(os.path.join(self.path, "edges", f"v={v}"))
-
-    def rows(self) -> DataFrame:
-        committed = [c["batch_id"] for c in self._commits()]
-        if not committed:
-            return self.spark.createDataFrame([], "uid string, iid string, ts bigint")
-        stored = self.spark.read.parquet(os.path.join(self.path, "rows"))
-        return stored.where(F.col("batch").isin(committed)).select(*ROW_COLUMNS)
-
-    def _commit(self, version: int, batch_id: str) -> None:
-        record = self.spark.createDataFrame([(version, batch_id)], "version int, batch_id string")
-        record.coalesce(1).write.mode("overwrite").parquet(
-            os.path.join(self.path, "commits", f"v={version}")
-        )
+        """The edges as they are now. Read them before the next merge."""
+        return self._read("edges", _EDGES).where("weight > 0").select("src", "dst", "weight")
+
+    def rows(self, buckets: list[int] | None = None) -> DataFrame:
+        """Interactions of the finished merges, of all users or of some buckets."""
+        stored = self._read("rows", "uid string, iid string, ts bigint, bucket int, batch string")
+        if buckets is not None:
+            stored = stored.where(F.col("bucket").isin(buckets))
+        return stored.join(F.broadcast(self.committed()), "batch", "left_semi").select(*ROW_COLUMNS)
+
+    def _write_one(self, name: str, batch: str, mode: str) -> None:
+        row = self.spark.createDataFrame([(batch,)], "batch string")
+        row.coalesce(1).write.mode(mode).parquet(os.path.join(self.path, name))
+
+    def _finish(self, batch: str) -> None:
+        self._replace("edges", self._read("ahead", _EDGES), ["bucket"])
+        self._write_one("commits", batch, "append")
 
     def merge(self, new_rows: DataFrame, batch_id: str) -> DataFrame:
-        """Merge ``new_rows`` as batch ``batch_id``; a committed batch is skipped."""
+        """Merge ``new_rows`` as batch ``batch_id``; a finished batch is skipped."""
         batch_id = str(batch_id)
-        if self.committed(batch_id):
+        done = {r["batch"] for r in self.committed().collect()}
+        for r in self._read("next", "batch string").collect():
+            if r["batch"] not in done:
+                self._finish(r["batch"])
+                done.add(r["batch"])
+        if batch_id in done:
             return self.edges()
-        current = self.version()
-        rows_dir = os.path.join(self.path, "rows", f"batch={batch_id}")
-        clean_rows(new_rows).write.mode("overwrite").parquet(rows_dir)
-        added = self.spark.read.parquet(rows_dir)
-        if current is None:
-            merged = edge_counts(added, self.max_gap)
-            version = 0
-        else:
-            delta = edge_delta(self.rows(), added, self.max_gap)
-            merged = apply_delta(self.edges(), delta)
-            version = current + 1
-        merged.write.mode("overwrite").parquet(os.path.join(self.path, "edges", f"v={version}"))
-        self._commit(version, batch_id)
+        self._replace("rows", clean_rows(new_rows).select("*", self._bucket("uid"), F.lit(batch_id).alias("batch")), ["bucket", "batch"])
+        added = self._read("rows", "uid string, iid string, ts bigint, bucket int, batch string").where(F.col("batch") == batch_id)
+        users = [r["bucket"] for r in added.select("bucket").distinct().collect()]
+        delta = settled(edge_delta(self.rows(users), added.select(*ROW_COLUMNS), self.max_gap).withColumn("bucket", self._bucket("src")))
+        sources = [r["bucket"] for r in delta.select("bucket").distinct().collect()]
+        old = self._read("edges", _EDGES).where(F.col("bucket").isin(sources))
+        # A row without items keeps a bucket that loses all its edges, so that its old content is replaced.
+        kept = self.spark.createDataFrame([(None, None, 0, b) for b in sources], _EDGES)
+        changed = apply_delta(old, delta).withColumn("bucket", self._bucket("src")).unionByName(kept)
+        changed.write.mode("overwrite").parquet(os.path.join(self.path, "ahead"))
+        self._write_one("next", batch_id, "overwrite")
+        self._finish(batch_id)
         return self.edges()

@@ -2,7 +2,7 @@
 
 Ratings may arrive long after they happened; a late rating that falls between
 two earlier ratings of a user replaces their transition by two. Each
-micro-batch is merged into a versioned edge table (see
+micro-batch is merged into a stored edge table (see
 ``itemtrail.plans.edge_table``) that, after every batch, equals a full recount
 of all rows seen so far, so the result does not depend on how the stream is
 cut into batches. Nothing is dropped as late: there is no watermark.

@@ -49,7 +49,7 @@ def edge_delta(old_rows: DataFrame, new_rows: DataFrame, max_gap: int = MAX_GAP_
     spans = new_rows.groupBy("uid").agg(
         (F.min("ts") - F.lit(max_gap)).alias("_lo"), (F.max("ts") + F.lit(max_gap)).alias("_hi")
     )
-    near = (
+    near = settled(
         clean_rows(old_rows)
         .join(spans, "uid")
         .where((F.col("ts") >= F.col("_lo")) & (F.col("ts") <= F.col("_hi")))

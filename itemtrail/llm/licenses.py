@@ -140,9 +140,15 @@ _TITLE = rf"^ (?:the )?(?:(?:{_NAMED})++license (?:{_NAMED})*+|bsd zero clause |
 _BSD = "redistribution and use in source and binary forms"
 _BSD_FORMS = [
     (r" [1-4a-d] (redistributions of source|redistributions in binary|neither the name)", " $1"),
-    (r"neither the name of .{1,300}? nor the names of", "neither the name of the copyright holder nor the names of"),
-    (r"this software is provided by .{1,300}? as is", "this software is provided by the copyright holders and contributors as is"),
-    (r"in no event shall .{1,300}? be liable", "in no event shall the copyright holder or contributors be liable"),
+    *[
+        # The first place where each sentence begins, found once, so that no text takes more than linear time.
+        (rf"^((?>.*?{begins} )).+? {goes_on}", f"$1{holder} {goes_on}")
+        for begins, holder, goes_on in (
+            ("neither the name of", "the copyright holder", "nor the names of"),
+            ("this software is provided by", "the copyright holders and contributors", "as is"),
+            ("in no event shall", "the copyright holder or contributors", "be liable"),
+        )
+    ],
 ]
 _TAG = r"\w(?:[\w.+-]*\w\+?)?"
 _TAGS = rf"(?i)SPDX-License-Identifier:[ \t(]*({_TAG}(?:[ \t)]+(?:AND|OR|WITH)[ \t(]+{_TAG})*)"

@@ -137,3 +137,15 @@ def test_standard_notices_and_tags(spark):
 def test_punctuation_runs_take_linear_time(spark):
     odd = {1: "\n" * 200_000, 2: "-" * 200_000, 3: "#\t " * 100_000}
     assert licenses.scan_licenses(table(spark, odd)).filter("license is not null").count() == 0
+
+
+def test_licences_of_many_holders(spark):
+    # Made-up holders; and a text that begins one sentence over and over, which must not take long.
+    holders = " ".join(f"Holder Number {i}, The {i} Project," for i in range(400))
+    bsd = licenses.TEXTS["BSD-3-Clause"][0]
+    named = re.sub(r"(?is)(neither the name of ).*?(\s+nor)", rf"\g<1>{holders}\2", bsd)
+    named = re.sub(r"(?is)(in no event shall ).*?(\s+be\s+liable)", rf"\g<1>{holders}\2", named)
+    assert named.count("Number 399") == 2
+    endless = "Redistribution and use in source and binary forms " + "neither the name of in no event shall " * 60_000
+    rows = {r["doc_id"]: r["license"] for r in licenses.scan_licenses(table(spark, {1: named, 2: endless})).collect()}
+    assert rows == {1: "BSD-3-Clause", 2: None}

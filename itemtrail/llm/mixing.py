@@ -17,6 +17,8 @@ from itemtrail.llm.storage import stored
 MAX_COPIES = 3
 #: Hash ranges by which documents are added up before one range is looked at row by row.
 RANGES = 4096
+#: Documents of each size class (powers of two) and set among which those that close a gap are sought.
+FILLERS = 8
 
 
 def capped_targets(sizes: dict[str | None, int], weights: list[float], max_copies: int = MAX_COPIES) -> dict[str | None, float]:
@@ -89,6 +91,38 @@ def route(sizes: list[float], members: list[set], targets: dict, max_copies: int
     return taken
 
 
+def _fillers(free: DataFrame) -> DataFrame:
+    """``(row, fills)``: documents that close the ``gap`` which whole documents leave in each set ``n``.
+
+    Larger ones go first, each if it still fits. One that is too large ends the row if that comes nearer to the gap.
+    """
+    size_class = F.floor(F.log2("size"))
+    first = Window.partitionBy("n", "class").orderBy("draw", "key", "row")
+    some = (
+        free.filter((F.col("size") > 0) & (F.col("size") < 2 * F.col("gap")))
+        .select("n", "gap", "size", "draw", "key", "row", size_class.alias("class"))
+        .withColumn("nth", F.row_number().over(first)).filter(F.col("nth") <= FILLERS)
+    )
+    by_size = some.groupBy("n").agg(
+        F.first("gap").alias("gap"),
+        F.reverse(F.array_sort(F.collect_list(F.struct("size", "draw", "row")))).alias("sizes"),
+    )
+    none = F.array().cast("array<bigint>")
+    start = F.struct(
+        F.col("gap").alias("left"), none.alias("rows"), F.col("gap").alias("over"), none.alias("ended")
+    )
+
+    def step(done: Column, doc: Column) -> Column:
+        rows, over = F.array_append(done["rows"], doc["row"]), doc["size"] - done["left"]
+        fits = F.struct((-over).alias("left"), rows.alias("rows"), done["over"].alias("over"), done["ended"].alias("ended"))
+        ends = F.struct(done["left"].alias("left"), done["rows"].alias("rows"), over.alias("over"), rows.alias("ended"))
+        return F.when(over <= 0, fits).when(over < done["over"], ends).otherwise(done)
+
+    tried = by_size.select(F.aggregate("sizes", start, step).alias("fit"))
+    rows = F.when(F.col("fit.over") < F.col("fit.left"), F.col("fit.ended")).otherwise(F.col("fit.rows"))
+    return tried.select(F.explode(rows).alias("row"), F.lit(True).alias("fills"))
+
+
 def mix_sources(
     docs: DataFrame,
     sources: Column,
@@ -101,18 +135,20 @@ def mix_sources(
     """One row per document: ``key``, ``size``, ``source_size``, ``target`` and ``copies``.
 
     ``sources`` is the array of sources a document belongs to (null is a source
-    too), ``size`` its whole-number size. ``source_size`` and ``target`` are those
+    too, and that of documents whose array is null or empty), ``size`` its whole-number size. ``source_size`` and ``target`` are those
     of the first source named. ``copies`` says how often the mix takes the document, from 0 to
     ``max_copies``. The same rows and seed give the same mix. Documents of
     size 0 get the copies that all of their set get. Repeated rows are drawn one by one. The tables of
     sources and of their combinations must fit the driver; documents stay on the executors.
     """
+    named = F.when(F.size(sources) > 0, sources).otherwise(F.array(F.lit(None).cast("string")))
     sized = stored(
         docs.select(
-            F.col(key).alias("key"), sources.alias("named"), F.coalesce(size, F.lit(0)).cast("long").alias("size"),
+            F.col(key).alias("key"), named.alias("named"), F.coalesce(size, F.lit(0)).cast("long").alias("size"),
         ).withColumns({
             "set": F.array_sort(F.array_distinct("named")),
             "draw": F.xxhash64(F.lit(seed), "key", "size"),
+            "row": F.monotonically_increasing_id(),  # tells repeated rows apart
         }),
         "mixing-sizes",
     )
@@ -138,30 +174,29 @@ def mix_sources(
     )
     # Ranges that fit whole are taken; the one that does not is gone through row by row.
     upto = Window.partitionBy("n").orderBy("range")
-    ranges = placed.groupBy("n", "range").agg(F.sum("size").alias("words")).withColumn(
+    ranges = placed.groupBy("n", "range").agg(F.sum("size").alias("words"), F.first("rest").alias("rest")).withColumn(
         "through", F.sum("words").over(upto)
-    ).select(F.col("n").alias("_n"), F.col("range").alias("_range"), (F.col("through") - F.col("words")).alias("before"), "through")
-    ranged = placed.join(F.broadcast(ranges), (F.col("n") == F.col("_n")) & (F.col("range") == F.col("_range")), "left")
-    inside = (F.col("before") < F.col("rest")) & (F.col("through") > F.col("rest"))
-    running = Window.partitionBy("n").orderBy("draw", "key").rowsBetween(Window.unboundedPreceding, 0)
-    columns = ["key", "named", "size", "draw", "n", "full", "rest"]
-    drawn = ranged.filter(~inside).select(*columns, (F.col("through") <= F.col("rest")).alias("extra")).unionByName(
+    )
+    cuts = ranges.filter("through > rest").groupBy("n").agg(
+        F.min("range").alias("cut"), F.min(F.struct("range", F.col("through") - F.col("words")))["col2"].alias("before")
+    )
+    ranged = placed.join(F.broadcast(cuts), "n", "left")
+    inside = F.coalesce((F.col("range") == F.col("cut")) & (F.col("before") < F.col("rest")), F.lit(False))
+    running = Window.partitionBy("n").orderBy("draw", "key", "row").rowsBetween(Window.unboundedPreceding, 0)
+    columns = ["key", "named", "size", "draw", "row", "n", "full", "rest"]
+    whole_range = F.coalesce(F.col("range") < F.col("cut"), F.lit(True))
+    drawn = ranged.filter(~inside).select(*columns, whole_range.alias("extra")).unionByName(
         ranged.filter(inside).select(*columns, (F.col("before") + F.sum("size").over(running) <= F.col("rest")).alias("extra"))
     )
     drawn = stored(drawn.withColumn("extra", F.col("extra") & (F.col("rest") > 0)), "mixing-drawn")
-    # The gap that whole documents leave is closed by the one whose size comes nearest to it.
     gaps = drawn.groupBy("n").agg((F.first("rest") - F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0))).alias("gap"))
-    off = F.abs(F.col("size") - F.col("gap"))
-    fill = (
-        drawn.filter(~F.col("extra")).join(F.broadcast(gaps), "n").filter(off < F.col("gap"))
-        .groupBy("n").agg(F.min(F.struct(off, "draw", "key"))["key"].alias("filler"))
-    )
+    fill = _fillers(drawn.filter(~F.col("extra")).join(F.broadcast(gaps), "n"))
     limits = spark.createDataFrame(
         [(n, int(whole[n]), float(targets[n])) for n in whole], "_source string, source_size long, target double"
     )
     return (
-        drawn.join(F.broadcast(fill), "n", "left")
-        .withColumn("copies", F.col("full") + (F.col("extra") | F.coalesce(F.col("key") == F.col("filler"), F.lit(False))).cast("int"))
+        drawn.join(F.broadcast(fill), "row", "left")
+        .withColumn("copies", F.col("full") + (F.col("extra") | F.col("fills").isNotNull()).cast("int"))
         .join(F.broadcast(limits), F.col("named")[0].eqNullSafe(F.col("_source")), "left")
         .select(F.col("key").alias(key), "size", "source_size", "target", "copies")
     )

@@ -93,8 +93,8 @@ def shard_rows(rows: DataFrame, tree: list[Shard], key: str = "doc_id") -> DataF
     """All rows and columns of ``rows`` with a struct column ``placement``.
 
     ``placement`` holds ``region``, ``rack``, ``shard`` and ``slot``, the row's
-    place in its shard: gapless from 0, in hash order of the key. Columns of
-    those names in ``rows`` stay as they are; a column ``placement`` is replaced.
+    place in its shard: gapless from 0, in hash order of the key. All columns of
+    ``rows`` stay as they are, whatever their names; only a column ``placement`` is replaced.
     Rows with equal keys, null keys included, share a shard and take slots of
     their own. An empty table stays empty.
     """
@@ -110,13 +110,12 @@ def shard_rows(rows: DataFrame, tree: list[Shard], key: str = "doc_id") -> DataF
     earlier = Window.partitionBy("_shard").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_shard", "_b", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
     in_bucket = Window.partitionBy("_path.shard", "_bucket").orderBy("_key")
-    numbered = placed(rows.drop("placement").withColumn("_key", F.col(key))).withColumn(
-        "_nth", F.row_number().over(in_bucket) - 1
-    )
+    whole = rows.drop("placement").select(F.struct("*").alias("_row"), F.col(key).alias("_key"))
+    numbered = placed(whole).withColumn("_nth", F.row_number().over(in_bucket) - 1)
     joined = numbered.join(
         F.broadcast(starts), (F.col("_path.shard") == F.col("_shard")) & (F.col("_bucket") == F.col("_b"))
     )
     slot = (F.col("_start") + F.col("_nth")).cast("long")
-    return joined.withColumn(
-        "placement", F.struct("_path.region", "_path.rack", "_path.shard", slot.alias("slot"))
-    ).drop("_key", "_path", "_bucket", "_nth", "_shard", "_b", "_start")
+    return joined.select(
+        "_row.*", F.struct("_path.region", "_path.rack", "_path.shard", slot.alias("slot")).alias("placement")
+    )

@@ -115,9 +115,10 @@ def nearest_by_product(
     not among its results, ties go to the smaller id, and a query gets fewer
     rows if there are fewer. Vectors that are null or hold null or non-finite
     components take no part, and vectors are compared with those of their own
-    length only. Other columns are ignored.
+    length only. Queries that repeat an id are one query; of different vectors
+    the smallest in array order is asked. Rows that repeat an id are rows of their own. Other columns are ignored.
     """
-    wanted = quantised(queries, key, vector, scale)
+    wanted = quantised(queries, key, vector, scale).groupBy("id").agg(F.min("vector").alias("vector"))
     data = quantised(rows, key, vector, scale)
     blocks, chunks = (max(1, math.ceil(df.count() / n)) for df, n in ((data, block_rows), (wanted, CHUNK_QUERIES)))
 

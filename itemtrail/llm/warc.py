@@ -46,7 +46,7 @@ def write_archives(
     largest key is a ``response`` with the payload, the others are revisits. A null payload
     counts as empty, a null URL as an empty one. ``date`` is the time of all
     records, such as ``2024-01-31T00:00:00Z``. Pages that repeat the original's
-    key and payload are all responses. No pages give a folder without records.
+    key and payload are all responses. Pages without a key are never referred to. No pages give a folder without records.
     """
     named = pages.select(
         F.col(key).alias("key"), _one_line(F.col(url)).alias("url"), F.coalesce(payload, F.lit("")).alias("payload")
@@ -55,8 +55,8 @@ def write_archives(
     originals = (
         heads.filter(F.col("bytes") >= least_bytes)
         .groupBy("digest")
-        .agg(F.max("key").alias("original"), F.min("key").alias("other"))
-        .filter("original > other")
+        .agg(F.max("key").alias("original"), F.min("key").alias("other"), F.count_if(F.col("key").isNull()).alias("unnamed"))
+        .filter("original > other OR original IS NOT NULL AND unnamed > 0")
         .select("digest", "original")
     )
     crlf = "\r\n"
@@ -64,7 +64,7 @@ def write_archives(
         F.lit(f"HTTP/1.1 200 OK{crlf}Content-Type: text/html; charset=utf-8{crlf}Content-Length: "),
         F.octet_length("payload").cast("string"), F.lit(crlf * 2),
     )  # the payload follows, but not in revisits
-    revisit = F.coalesce(F.col("key") != F.col("original"), F.lit(False))
+    revisit = F.col("original").isNotNull() & ~F.col("key").eqNullSafe(F.col("original"))
     block = F.when(revisit, http).otherwise(F.concat(http, "payload"))
     header = F.concat(
         F.lit(f"WARC/1.1{crlf}WARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
@@ -90,8 +90,8 @@ def write_archives(
     ).text(path)
 
 
-def parse_archive(content: bytes) -> Iterator[tuple[str, str, str, str, str | None, bytes]]:
-    """Page id, type, URL, payload digest, referred page and payload of each record."""
+def parse_archive(content: bytes) -> Iterator[tuple[str | None, str, str, str, str | None, bytes]]:
+    """Page id (null if empty), type, URL, payload digest, referred page and payload of each record."""
     stream = io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(content)) if content[:2] == b"\x1f\x8b" else io.BytesIO(content))
     while stream.readline():
         fields = {}
@@ -102,7 +102,7 @@ def parse_archive(content: bytes) -> Iterator[tuple[str, str, str, str, str | No
         stream.read(4)
         refers = fields.get("WARC-Refers-To")
         yield (
-            fields["WARC-Record-ID"].strip("<>").removeprefix(_ID), fields["WARC-Type"], fields["WARC-Target-URI"],
+            fields["WARC-Record-ID"].strip("<>").removeprefix(_ID) or None, fields["WARC-Type"], fields["WARC-Target-URI"],
             fields["WARC-Payload-Digest"].removeprefix("sha1:"), refers and refers.strip("<>").removeprefix(_ID),
             block.partition(b"\r\n\r\n")[2],
         )

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -13,7 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from itemtrail.llm import components, mixing, packing, simhash, topk, warc
+from itemtrail.llm import components, mixing, packing, queries, simhash, topk, warc
 from itemtrail.llm.queries import tokenizer_path
 from itemtrail.session import output_dir
 
@@ -168,3 +170,88 @@ def test_pipeline_keeps_clean_documents_and_their_columns(spark, sf01):
             left = {r["toxic"]: r["count"] for r in kept.join(labels, "doc_id").groupBy("toxic").count().collect()}
             assert left[0] > 0.98 * labelled[0] and left.get(1, 0) < 0.5 * labelled[1]
     assert corpus_pipeline.run(spark, sf01).filter("length > 4096").count() == 0
+
+
+def test_documents_without_sources_and_repeated_ids_are_mixed(spark):
+    rows = [(i, [["a"], ["b"], [], None, [None], ["a", "b"]][i % 6], 7) for i in range(60)]
+    rows += [(900, ["c"], 12)] * 20 + [(901, ["c"], 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, sources array<string>, n int")
+    got = mixing.mix_sources(docs, F.col("sources"), F.col("n")).collect()
+    assert len(got) == len(rows) and all(0 <= r["copies"] <= 3 for r in got)
+    unnamed = [r for r in got if r["doc_id"] < 900 and r["doc_id"] % 6 in (2, 3, 4)]
+    assert {r["source_size"] for r in unnamed} == {7 * len(unnamed)}
+    # Copies of one row are drawn one by one, so the last of them does not take all others along.
+    repeated = [r for r in got if r["doc_id"] >= 900]
+    assert abs(sum(r["size"] * r["copies"] for r in repeated) - repeated[0]["target"]) <= 6
+
+
+def test_several_documents_close_a_gap(spark):
+    sizes = [400, 90, 60, 40, 9, 5, 3, 2, 1, 1] * 3
+    rows = [(i, "ab"[i % 2], n) for i, n in enumerate(sizes)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, n int"), F.array("source"), F.col("n"))
+    taken, target = Counter(), {}
+    for r in got.collect():
+        taken[r["doc_id"] % 2] += r["size"] * r["copies"]
+        target[r["doc_id"] % 2] = r["target"]
+    assert all(abs(taken[s] - target[s]) <= 20 for s in target)
+
+
+def test_repeated_queries_are_one(spark):
+    rows = [(0, [1.0, 0.0])] * 3 + [(0, [2.0, 0.0])] + [(i, [i / 10, 0.0]) for i in range(1, 9)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = topk.nearest_by_product(df, df.filter("vec_id = 0")).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"], r["score"]) for r in found] == [
+        (k + 1, i, 256 * int(256 * np.float32(i / 10))) for k, i in enumerate(range(8, 3, -1))
+    ]
+
+
+def test_pages_without_a_key_are_archived(spark, tmp_path):
+    html, lone = "<p>page</p>" * 200, "<p>lone</p>" * 200
+    rows = [(1, html), (None, html), (None, html), (4, html), (None, lone), (6, None), (None, "x")]
+    spark.createDataFrame(rows, "page_id long, html string").withColumn("url", F.lit(None).cast("string")).write.parquet(
+        str(tmp_path / "pages.parquet")
+    )
+    got = Counter((r["page_id"], r["payload_bytes"], r["record_type"], r["refers_to"]) for r in queries.archive_pages(spark, str(tmp_path)).collect())
+    assert got == Counter(
+        [(4, 2200, "response", None), (1, 2200, "revisit", 4), (6, 0, "response", None)]
+        + [(None, 2200, "revisit", 4)] * 2 + [(None, 2200, "response", None), (None, 1, "response", None)]
+    )
+
+
+def test_document_queries_cover_odd_tables(spark, docs, texts, empty, tmp_path):
+    sourced = docs.withColumn("source", F.when(F.col("doc_id") % 5 > 0, F.concat(F.lit("s"), F.col("doc_id") % 5)))
+    for name, table in (("full", sourced), ("none", empty)):
+        table.write.parquet(str(tmp_path / name / "documents.parquet"))
+    for query in (queries.shard_documents, queries.document_quality, queries.mix_documents, queries.near_duplicate_documents):
+        assert query(spark, str(tmp_path / "none")).count() == 0
+    full = str(tmp_path / "full")
+    for r in queries.shard_documents(spark, full).collect():
+        text = (texts[r["doc_id"]] or "").encode()
+        assert (r["size"], r["text_crc32"], r["law"]) == (len(text) + 1, zlib.crc32(text), "key")
+        assert 0 <= r["shard"] < 8 and r["grown_shard"] in (r["shard"], 8)
+    words = {i: len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t in texts.items()}
+    judged = {r["doc_id"]: r for r in queries.document_quality(spark, full).collect()}
+    assert {i: r["n_words"] for i, r in judged.items()} == words
+    for r in judged.values():
+        assert r["base_failed"] == (r["n_words"] < 10 or 100 * r["n_repeat_words"] > 20 * r["n_words"])
+        assert not (r["base_failed"] and r["kept"])
+    mixed = queries.mix_documents(spark, full).collect()
+    assert {r["doc_id"]: r["size"] for r in mixed} == words
+    assert all(r["taken"] in (0, r["size"], 2 * r["size"], 3 * r["size"]) for r in mixed)
+    assert {r["source_size"] for r in mixed} == {sum(n for i, n in words.items() if i % 5 == k) for k in range(5)}
+
+
+def test_pipeline_stages_take_odd_and_empty_documents(spark, docs, empty, tmp_path):
+    import corpus_pipeline
+
+    # Made-up words stand for toxic text.
+    marked = docs.withColumn("text", F.when(F.col("doc_id") % 4 == 0, F.concat("text", F.lit(" grobnak zilfut"))).otherwise(F.col("text")))
+    odd = marked.unionByName(marked.limit(9)).withColumn("lang", F.lit("xx")).withColumn("_copy", F.lit("mine"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    labels.write.parquet(str(tmp_path / "full" / "labels.parquet"))
+    labels.limit(0).write.parquet(str(tmp_path / "none" / "labels.parquet"))
+    for name, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, odd, str(tmp_path / "full"))
+        assert kept.count() > 0, name
+        assert name == "packing" or kept.columns == odd.columns
+        assert stage(spark, empty, str(tmp_path / "none")).count() == 0, name

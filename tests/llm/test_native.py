@@ -46,6 +46,14 @@ def test_slots_are_gapless_with_repeated_and_null_keys(docs, empty):
     assert sharding.shard_rows(empty, sharding.even_tree(3)).count() == 0
 
 
+def test_placed_rows_keep_columns_of_any_name(spark):
+    names = ["doc_id", "_key", "_shard", "_b", "_start", "_path", "_bucket", "_nth", "_row", "region"]
+    rows = [tuple(range(i, i + len(names))) for i in range(20)]
+    placed = sharding.shard_rows(spark.createDataFrame(rows, names), sharding.even_tree(3))
+    assert placed.columns == [*names, "placement"]
+    assert sorted(tuple(r)[:-1] for r in placed.collect()) == rows
+
+
 def measures(text: str | None) -> tuple:
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)

@@ -140,22 +140,22 @@ def build_walk_corpus(
         graph.transition_probabilities(kept).write.mode("overwrite").parquet(transitions_path)
     transitions = spark.read.parquet(transitions_path)
 
-    n_chunks = max(1, -(-walk_cfg.n_walk // chunk_walks))
-    walker = None
-    for k in range(n_chunks):
-        table = os.path.join(out, "walks", f"chunk={k}")
-        corpus = os.path.join(out, "corpus", f"chunk={k}")
-        if path_exists(spark, os.path.join(table, "_SUCCESS")) and path_exists(
-            spark, os.path.join(corpus, "_SUCCESS")
-        ):
-            continue
-        lo, hi = k * chunk_walks, (k + 1) * chunk_walks
-        chunk_starts = starts.where((F.col("walk_id") >= lo) & (F.col("walk_id") < hi))
-        if walker is None:
-            walker = walk_ops.Walker(transitions, walk_cfg.stop_prob, walk_cfg.max_length, walk_cfg.seed)
-        walks = walker.walk(chunk_starts.select("walk_id", "iid"))
-        walks.write.mode("overwrite").parquet(table)
-        walks_io.walk_lines(spark.read.parquet(table)).write.mode("overwrite").text(corpus)
+    def complete(k: int) -> bool:
+        return all(path_exists(spark, os.path.join(out, kind, f"chunk={k}", "_SUCCESS")) for kind in ("walks", "corpus"))
+
+    chunks = [k for k in range(max(1, -(-walk_cfg.n_walk // chunk_walks))) if not complete(k)]
+    if chunks:
+        # All open chunks are walked together: the steps of a large graph cost much the same for few walks as for many.
+        chunk = F.floor(F.col("walk_id") / chunk_walks)
+        walks = walk_ops.random_walks(
+            starts.where(chunk.isin(chunks)).select("walk_id", "iid"),
+            transitions, walk_cfg.stop_prob, walk_cfg.max_length, walk_cfg.seed,
+        )
+        for k in chunks:
+            lo, hi = k * chunk_walks, (k + 1) * chunk_walks
+            table = os.path.join(out, "walks", f"chunk={k}")
+            walks.where((F.col("walk_id") >= lo) & (F.col("walk_id") < hi)).write.mode("overwrite").parquet(table)
+            walks_io.walk_lines(spark.read.parquet(table)).write.mode("overwrite").text(os.path.join(out, "corpus", f"chunk={k}"))
     return spark.read.parquet(os.path.join(out, "walks")).select("walk_id", "items")
 
 

@@ -166,3 +166,15 @@ def test_audit_names_every_item_once(spark, stored):
         assert (r["likes"], r["tokens"], r["has_vector"]) == (likes[iid], tokens[iid], iid in usable)
         assert r["list_size"] == (len(lists[iid]) if iid in lists else None)
     assert set(likes) | set(tokens) | usable | set(lists) <= set(rows)
+
+
+def test_open_chunks_of_a_corpus_are_walked_together(spark, tmp_path, monkeypatch):
+    from itemtrail.config import WalkConfig
+    from itemtrail.operators.walks import Walker
+
+    calls, walk = [], Walker.walk
+    monkeypatch.setattr(Walker, "walk", lambda self, starts: calls.append(1) or walk(self, starts))
+    rows = spark.createDataFrame([("a", "{'b': 5}"), ("b", "{'a': 5}")], "iid string, counter string")
+    got = jobs.build_walk_corpus(spark, rows, str(tmp_path / "out"), walk_cfg=WalkConfig(n_walk=40), chunk_walks=10)
+    assert sorted(r.walk_id for r in got.collect()) == list(range(40))
+    assert len(calls) == 1
